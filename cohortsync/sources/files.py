@@ -19,7 +19,6 @@ CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "emptyValue": "",
     "nullValue": "",
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
@@ -85,12 +84,12 @@ def typed_staging_rows(df: DataFrame, schema: T.StructType = STAGING_SCHEMA) ->
     if len(df.columns) != len(schema.fields):
         raise ValueError(f"staging file has {len(df.columns)} columns, the layout {len(schema.fields)}")
     positional = df.toDF(*[f.name for f in schema.fields])
-    bad = None
+    flagged = []
     for f in schema.fields:
         check = too_long(f.name, f.dataType)
         if check is not None:
-            flagged = F.when(check, F.lit(f.name))
-            bad = flagged if bad is None else F.coalesce(bad, flagged)
+            flagged.append(F.when(check, F.lit(f.name)))
+    bad = F.coalesce(*flagged) if flagged else None
     cols = []
     for f in schema.fields:
         c = F.col(f.name).cast(f.dataType)
