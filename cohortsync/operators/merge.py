@@ -139,3 +139,11 @@ def change_preview(master: DataFrame, batch: DataFrame, columns: Sequence[str],
         .where(F.col("changed"))
         .drop("changed")
     )
+
+
+def conflicting_keys(staged: DataFrame, key: str = "adrc_long_id") -> DataFrame:
+    """Keys staged in two or more different rows ('' counted as NULL)."""
+    rows = blank_strings_to_null(staged)
+    packed = F.struct(*[F.col(c) for c in rows.columns if c != key])
+    agg = rows.groupBy(key).agg(F.min(packed).alias("__lo"), F.max(packed).alias("__hi"))
+    return agg.where(~F.col("__lo").eqNullSafe(F.col("__hi"))).select(key)

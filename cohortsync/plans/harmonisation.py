@@ -41,7 +41,7 @@ from cohortsync.operators.relational import all_whole
 from cohortsync.plans.consolidation import family_history_flags
 from cohortsync.plans.study import KEY, ROW_ID, VISIT, chain_for, read_forms, study_crosswalk
 from cohortsync.sources.files import read_staging_csv, typed_staging_rows, write_csv, write_parquet
-from cohortsync.sources.forms import read_clean_form, read_table
+from cohortsync.sources.forms import clean_sentinels, read_clean_form, read_table
 from cohortsync.sources.schemas import STAGING_NAMES, STAGING_SCHEMA, struct
 from cohortsync.workspace import run_folder
 
@@ -263,3 +263,25 @@ def build_staging_export(spark: SparkSession, data_dir: str) -> DataFrame:
     write_parquet(contract_check(rows, STAGING_SCHEMA), f"{folder}/column_check")
     csv_path = write_csv(rows, f"{folder}/staging.csv")
     return read_staging_csv(spark, csv_path)
+
+
+LANGUAGE_SLOTS = [
+    "demographic_language_1",
+    "demographic_language_1_degree",
+    "demographic_language_2",
+    "demographic_language_2_degree",
+    "demographic_language_3",
+    "demographic_language_3_degree",
+]
+
+
+def language_slots(lhq: DataFrame) -> DataFrame:
+    """First, second and third language and proficiency of each language-history row.
+
+    ``lhq`` is the language-history export; the six study rules pick and decode the
+    slots by the easiest-language selector.  Sentinels are removed first.
+    """
+    rows = clean_sentinels(lhq)
+    rules = [(t, r) for t, r in rules_in_order(study_crosswalk()) if t in LANGUAGE_SLOTS]
+    derived = derive_columns(rows, rules)
+    return derived.select(ROW_ID, KEY, VISIT, *[blank_to_null(F.col(c)).alias(c) for c in LANGUAGE_SLOTS])
