@@ -84,10 +84,12 @@ def visit_ordinal(c: Column | str, pattern: str = VISIT_PATTERN, strict: bool =
 
 def map_literal(mapping: Mapping[int, str]) -> Column:
     """A constant ``map<int,string>``; Catalyst folds it once per query."""
-    items: list[Column] = []
-    for code, label in sorted(mapping.items()):
-        items += [F.lit(int(code)), F.lit(label)]
-    return F.create_map(*items)
+    entries = ", ".join(f"{int(code)}, '{_sql_text(label)}'" for code, label in sorted(mapping.items()))
+    return F.expr(f"map({entries})")
+
+
+def _sql_text(text: str) -> str:
+    return text.replace("\\", "\\\\").replace("'", "\\'")
 
 
 def decode_codes(c: Column | str, mapping: Mapping[int, str], default: str | None = "Unknown") -> Column:

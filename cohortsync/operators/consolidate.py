@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortsync.functions.scalar import in_codes, visit_ordinal
-from cohortsync.operators.relational import union_all
+from cohortsync.operators.relational import union_by_name
 
 
 @dataclass(frozen=True)
@@ -68,10 +68,6 @@ def output_names(chain: Sequence[FormStep], suffixes: tuple[str, str] = ("_x", "
     return names
 
 
-def _struct_type(df: DataFrame, col: Column):
-    return df.select(col.alias("x")).schema["x"].dataType
-
-
 def consolidate(
     forms: Mapping[str, DataFrame],
     chain: Sequence[FormStep],
@@ -97,22 +93,19 @@ def consolidate(
         head = [F.col(row_id)] if row_id in forms[step.form].columns else []
         return F.struct(*head, *[F.col(c).alias(names[(step.form, c)]) for c in step.columns])
 
-    # 1. Visit forms, one row per (participant, visit code).
-    vtypes = {s.form: _struct_type(forms[s.form], packed(s)) for s in visit_steps}
+    # 1. Visit forms, one row per (participant, visit code).  Each form fills its own slot;
+    #    unionByName fills the other slots with NULL.
     parts = []
     for s in visit_steps:
         df = forms[s.form].where(F.col(visit_code).isNotNull())
-        cols = [F.col(key), F.col(visit_code), F.lit(pos[s.form]).alias("__first")]
-        for t in visit_steps:
-            cols.append((packed(s) if t.form == s.form else F.lit(None).cast(vtypes[t.form])).alias(f"__v_{t.form}"))
-        parts.append(df.select(*cols))
-    per_visit = union_all(parts).groupBy(key, visit_code).agg(
+        parts.append(df.select(F.col(key), F.col(visit_code), F.lit(pos[s.form]).alias("__first"), packed(s).alias(f"__v_{s.form}")))
+    per_visit = union_by_name(parts).groupBy(key, visit_code).agg(
         F.min("__first").alias("__first"), *[F.max(f"__v_{s.form}").alias(f"__v_{s.form}") for s in visit_steps]
     )
     ordinal = visit_ordinal(F.col(visit_code), strict=strict)
     visit_struct = F.struct(
         ordinal.alias("visit"),
-        *[F.col(f"__v_{s.form}").getField(row_id).alias(f"__id_{s.form}") for s in visit_steps],
+        *[F.col(f"__v_{s.form}").getField(row_id).alias(f"__id_{s.form}") for s in visit_steps if row_id in forms[s.form].columns],
         F.col(visit_code),
         F.col("__first"),
         *[F.col(f"__v_{s.form}") for s in visit_steps],
@@ -122,55 +115,28 @@ def consolidate(
         visits = visits.where(F.col("__visit.visit").isNotNull())
 
     # 2. Participant forms, reduced with the visits in one aggregation per participant.
-    ptypes = {}
-    for s in part_steps:
-        df = forms[s.form]
-        if s.reduce == "flags":
-            ptypes[s.form] = [(f"__h_{s.form}", "boolean")] + [
-                (f"__p_{s.form}_{i}", "boolean") for i in range(len(s.columns))
-            ] + [(f"__n_{s.form}_{i}", "boolean") for i in range(len(s.columns))]
-        elif s.reduce == "latest":
-            code = F.col(visit_code)
-            if strict:
-                code = F.when(code.isNull(), F.raise_error(F.lit(f"NULL visit code in form {s.form}"))).otherwise(code)
-            order = visit_ordinal(code, strict=strict)
-            ptypes[s.form] = [(f"__r_{s.form}", _struct_type(df, F.struct(order.alias("__o"), packed(s).alias("__row"))))]
-        else:
-            ptypes[s.form] = [(f"__r_{s.form}", _struct_type(df, packed(s)))]
-
-    def null_slots(except_form: str | None) -> list[Column]:
-        cols = []
-        for s in part_steps:
-            if s.form == except_form:
-                continue
-            cols += [F.lit(None).cast(t).alias(n) for n, t in ptypes[s.form]]
-        return cols
-
-    vtype = visits.schema["__visit"].dataType
-    unioned = [visits.select(F.col(key), F.col("__visit"), *null_slots(None))]
+    unioned = [visits]
+    aggs = [F.max("__visit").alias("__visit")]
     for s in part_steps:
         df = forms[s.form]
         if s.reduce == "flags":
             own = [F.lit(True).alias(f"__h_{s.form}")]
             own += [in_codes(c, s.codes).alias(f"__p_{s.form}_{i}") for i, c in enumerate(s.columns)]
             own += [F.col(c).isNotNull().alias(f"__n_{s.form}_{i}") for i, c in enumerate(s.columns)]
+            aggs += [F.bool_or(o).alias(o) for o in [f"__h_{s.form}"] + [f"__{k}_{s.form}_{i}" for k in ("p", "n") for i in range(len(s.columns))]]
         elif s.reduce == "latest":
             code = F.col(visit_code)
             if strict:
                 code = F.when(code.isNull(), F.raise_error(F.lit(f"NULL visit code in form {s.form}"))).otherwise(code)
-            own = [F.struct(visit_ordinal(code, strict=strict).alias("__o"), packed(s).alias("__row")).alias(f"__r_{s.form}")]
-            if not strict:
+            else:
                 df = df.where(visit_ordinal(F.col(visit_code), strict=False).isNotNull())
+            own = [F.struct(visit_ordinal(code, strict=strict).alias("__o"), packed(s).alias("__row")).alias(f"__r_{s.form}")]
+            aggs.append(F.max(f"__r_{s.form}").alias(f"__r_{s.form}"))
         else:
             own = [packed(s).alias(f"__r_{s.form}")]
-        frame = df.select(F.col(key), F.lit(None).cast(vtype).alias("__visit"), *own, *null_slots(s.form))
-        unioned.append(frame.select(*unioned[0].columns))
-
-    aggs = [F.max("__visit").alias("__visit")]
-    for s in part_steps:
-        for n, t in ptypes[s.form]:
-            aggs.append((F.bool_or(n) if t == "boolean" else F.max(n)).alias(n))
-    per_participant = union_all(unioned).groupBy(key).agg(*aggs).where(F.col("__visit").isNotNull())
+            aggs.append(F.max(f"__r_{s.form}").alias(f"__r_{s.form}"))
+        unioned.append(df.select(F.col(key), *own))
+    per_participant = union_by_name(unioned).groupBy(key).agg(*aggs).where(F.col("__visit").isNotNull())
 
     # 3. Project: participant values only reach visit codes first seen before their form.
     out: dict[str, Column] = {

@@ -252,3 +252,8 @@ def append_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
+    """Bag union by column name; a column missing from a frame is NULL in its rows."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortsync.functions.scalar import is_sentinel, sentinel_null
+from cohortsync.functions.scalar import SENTINEL_CODE, SENTINEL_TEXT, is_sentinel, sentinel_null
 from cohortsync.sources.schemas import FORM_SCHEMAS, FORM_TABLES, type_name
 
+NUMERIC_TYPES = {"int", "bigint", "smallint", "tinyint", "double", "float"}
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Location of a table stored as ``<data_dir>/<table>.parquet``."""
@@ -47,15 +49,29 @@ def read_form_csv(spark: SparkSession, path: str, form: str, multi_line: bool =
     )
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sentinel_sql(name: str, data_type: str) -> str:
+    """SQL for one column with its sentinels turned into NULL."""
+    col = _quoted(name)
+    if data_type == "string":
+        tokens = ", ".join("'" + t.replace("\\", "\\\\").replace("'", "\\'") + "'" for t in SENTINEL_TEXT)
+        return f"CASE WHEN {col} IN ({tokens}) THEN NULL ELSE {col} END AS {col}"
+    if data_type in NUMERIC_TYPES:
+        return f"CASE WHEN {col} = {SENTINEL_CODE} THEN NULL ELSE {col} END AS {col}"
+    return col
+
+
 def clean_sentinels(df: DataFrame) -> DataFrame:
     """Every sentinel value becomes NULL: integer -4 and the sentinel texts, per column type.
 
     One projection over all columns; other values are unchanged (no trimming, no case
-    change, and codes outside the code maps stay).
+    change, and codes outside the code maps stay).  The projection is handed to Spark as
+    one expression list, so building it costs one call however wide the export is.
     """
-    return df.select(
-        *[sentinel_null(F.col(f.name), type_name(f.dataType)).alias(f.name) for f in df.schema.fields]
-    )
+    return df.selectExpr(*[_sentinel_sql(f.name, type_name(f.dataType)) for f in df.schema.fields])
 
 
 def read_clean_form(spark: SparkSession, data_dir: str, form: str) -> DataFrame:
