@@ -304,16 +304,24 @@ class Migration:
     staging: DataFrame
 
 
-def migrate(tables: Mapping[str, DataFrame], staged: DataFrame, history: DataFrame, archived_at=None, migration_id: int | None = None) -> Migration:
+def migrate(
+    tables: Mapping[str, DataFrame],
+    staged: DataFrame,
+    history: DataFrame,
+    archived_at=None,
+    migration_id: int | None = None,
+    batch: DataFrame | None = None,
+) -> Migration:
     """The whole merge as DataFrames: history rows to append and the five new tables.
 
     Every output is computed from the same unchanged inputs, so the archive sees the old
     values whatever order the writes run in.  The batch check runs inside every plan that
     uses the batch: a conflicting batch fails the first write, before anything commits.
+    ``batch`` may be given already validated (one row per key), e.g. read back from disk.
     """
     run_id = migration_id if migration_id is not None else (latest_version(history) or 0) + 1
     at = run_stamp(archived_at)
-    batch = prepare_batch(staged, KEY)
+    batch = prepare_batch(staged, KEY) if batch is None else batch
     master = tables["tbl_subject"]
     new_tables = {
         "tbl_subject": patch_master_table(master, batch),
@@ -330,9 +338,13 @@ def migrate(tables: Mapping[str, DataFrame], staged: DataFrame, history: DataFra
 COMMIT_MARKER = "_MIGRATION_COMMITTED"
 
 
+MANIFEST_SCHEMA = "migration_id int, archived_at string"
+MARKER_SCHEMA = "migration_id int, committed boolean"
+
+
 def _manifest(spark: SparkSession, target: str) -> dict | None:
     try:
-        row = spark.read.json(f"{target}/_manifest").first()
+        row = spark.read.schema(MANIFEST_SCHEMA).json(f"{target}/_manifest").first()
     except Exception:
         return None
     return None if row is None else row.asDict()
@@ -340,7 +352,7 @@ def _manifest(spark: SparkSession, target: str) -> dict | None:
 
 def _committed(spark: SparkSession, target: str) -> bool:
     try:
-        return spark.read.json(f"{target}/{COMMIT_MARKER}").count() > 0
+        return spark.read.schema(MARKER_SCHEMA).json(f"{target}/{COMMIT_MARKER}").count() > 0
     except Exception:
         return False
 
@@ -358,7 +370,11 @@ def write_migration(spark: SparkSession, tables: Mapping[str, DataFrame], staged
         return summary(spark, target)
     run_id = manifest["migration_id"] if manifest else None
     at = dt.datetime.fromisoformat(manifest["archived_at"]) if manifest else archived_at
-    plan = migrate(tables, staged, history, archived_at=at, migration_id=run_id)
+    # Validate the batch once and keep it: every output reads the same one-row-per-key
+    # batch, and a conflicting batch fails here, before any table is written.
+    write_parquet(prepare_batch(staged, KEY), f"{target}/_batch", mode="overwrite")
+    batch = spark.read.parquet(f"{target}/_batch")
+    plan = migrate(tables, staged, history, archived_at=at, migration_id=run_id, batch=batch)
     if manifest is None:
         record = {"migration_id": plan.migration_id, "archived_at": plan.archived_at.isoformat()}
         spark.createDataFrame([record]).coalesce(1).write.mode("overwrite").json(f"{target}/_manifest")
