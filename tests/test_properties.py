@@ -201,7 +201,7 @@ def test_restored_visits_come_from_one_archived_image(spark, sf001):
     )
     before = current.select(F.col("subject_id").alias("sid"), F.col("yr_in_study").alias("yr"), F.col("contact_memory_prob").alias("old"))
     after = restored.select("subject_id", "yr_in_study", F.col("contact_memory_prob").alias("new"))
-    same = (F.col("subject_id") == F.col("sid")) & (F.col("yr_in_study") == F.col("yr")) & F.col("new").eqNullSafe(F.col("old"))
+    same = F.col("subject_id").eqNullSafe(F.col("sid")) & F.col("yr_in_study").eqNullSafe(F.col("yr")) & F.col("new").eqNullSafe(F.col("old"))
     changed = after.join(before, same, "left_anti")
     unexplained = changed.join(
         images,
