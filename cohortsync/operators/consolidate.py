@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortsync.functions.scalar import in_codes, visit_ordinal
-from cohortsync.operators.relational import union_by_name
+from cohortsync.operators.relational import require, union_by_name
 
 
 @dataclass(frozen=True)
@@ -98,11 +98,13 @@ def consolidate(
     parts = []
     for s in visit_steps:
         df = forms[s.form].where(F.col(visit_code).isNotNull())
+        if strict:
+            df = require(df, visit_ordinal(F.col(visit_code), strict=False).isNotNull(), F.concat(F.lit(f"visit code without an ordinal in form {s.form}: "), F.col(visit_code)))
         parts.append(df.select(F.col(key), F.col(visit_code), F.lit(pos[s.form]).alias("__first"), packed(s).alias(f"__v_{s.form}")))
     per_visit = union_by_name(parts).groupBy(key, visit_code).agg(
         F.min("__first").alias("__first"), *[F.max(f"__v_{s.form}").alias(f"__v_{s.form}") for s in visit_steps]
     )
-    ordinal = visit_ordinal(F.col(visit_code), strict=strict)
+    ordinal = visit_ordinal(F.col(visit_code), strict=False)
     visit_struct = F.struct(
         ordinal.alias("visit"),
         *[F.col(f"__v_{s.form}").getField(row_id).alias(f"__id_{s.form}") for s in visit_steps if row_id in forms[s.form].columns],
@@ -125,12 +127,12 @@ def consolidate(
             own += [F.col(c).isNotNull().alias(f"__n_{s.form}_{i}") for i, c in enumerate(s.columns)]
             aggs += [F.bool_or(o).alias(o) for o in [f"__h_{s.form}"] + [f"__{k}_{s.form}_{i}" for k in ("p", "n") for i in range(len(s.columns))]]
         elif s.reduce == "latest":
-            code = F.col(visit_code)
+            ordinal_of = visit_ordinal(F.col(visit_code), strict=False)
             if strict:
-                code = F.when(code.isNull(), F.raise_error(F.lit(f"NULL visit code in form {s.form}"))).otherwise(code)
+                df = require(df, ordinal_of.isNotNull(), F.concat(F.lit(f"NULL or unreadable visit code in form {s.form}: "), F.coalesce(F.col(visit_code), F.lit("NULL"))))
             else:
-                df = df.where(visit_ordinal(F.col(visit_code), strict=False).isNotNull())
-            own = [F.struct(visit_ordinal(code, strict=strict).alias("__o"), packed(s).alias("__row")).alias(f"__r_{s.form}")]
+                df = df.where(ordinal_of.isNotNull())
+            own = [F.struct(ordinal_of.alias("__o"), packed(s).alias("__row")).alias(f"__r_{s.form}")]
             aggs.append(F.max(f"__r_{s.form}").alias(f"__r_{s.form}"))
         else:
             own = [packed(s).alias(f"__r_{s.form}")]

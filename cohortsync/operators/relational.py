@@ -257,3 +257,12 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
     """Bag union by column name; a column missing from a frame is NULL in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def require(df: DataFrame, ok: Column, message: Column) -> DataFrame:
+    """Fail the job on any row where ``ok`` is false; other rows pass unchanged.
+
+    Written as a filter, which the optimizer keeps whatever columns the consumer reads
+    (a check inside a projection would be pruned with its column).
+    """
+    return df.where(F.when(~F.coalesce(ok, F.lit(False)), F.raise_error(message)).otherwise(F.lit(True)))

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortsync.functions.scalar import parse_date, visit_ordinal
+from cohortsync.functions.scalar import is_sentinel, parse_date, visit_ordinal
 from cohortsync.operators.consolidate import FormStep, consolidate
-from cohortsync.operators.relational import latest_row, outer_join, tristate_any, union_all
+from cohortsync.operators.relational import latest_row, outer_join, require, tristate_any, union_all
 from cohortsync.plans.study import FAMILY_HISTORY_CODES, KEY, ROW_ID, VISIT, chain_for, read_forms, study_crosswalk
 from cohortsync.sources.files import write_parquet
 from cohortsync.sources.forms import read_clean_form, read_form, sentinel_counts
@@ -49,12 +49,13 @@ def latest_visit_rows(df: DataFrame, strict: bool = True, require_codes: bool =
     Rows with a NULL visit code are dropped, or fail the job with ``require_codes``.
     The ordinal is returned as ``visit``.
     """
-    code = F.col(VISIT)
     if require_codes:
-        code = F.when(code.isNull(), F.raise_error(F.lit("NULL visit code"))).otherwise(code)
-    rows = df.withColumn("visit", visit_ordinal(code, strict=strict)).where(F.col(VISIT).isNotNull())
-    if not strict:
-        rows = rows.where(F.col("visit").isNotNull())
+        df_checked = require(df, F.col(VISIT).isNotNull(), F.lit("NULL visit code"))
+    else:
+        df_checked = df.where(F.col(VISIT).isNotNull())
+    if strict:
+        df_checked = require(df_checked, visit_ordinal(VISIT, strict=False).isNotNull(), F.concat(F.lit("visit code without an ordinal: "), F.col(VISIT)))
+    rows = df_checked.withColumn("visit", visit_ordinal(VISIT, strict=False)).where(F.col("visit").isNotNull())
     return latest_row(rows, KEY, "visit", [ROW_ID]).select(*df.columns, "visit")
 
 
@@ -68,8 +69,10 @@ def latest_medical_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def visit_ordinals(spark: SparkSession, data_dir: str, strict: bool = True) -> DataFrame:
     """Visit codes as integer ordinals (y9 -> 9, y10 -> 10, y03 -> 3)."""
     a1 = read_form(spark, data_dir, "a1").where(F.col(VISIT).isNotNull())
-    out = a1.select(ROW_ID, KEY, VISIT, visit_ordinal(VISIT, strict=strict).alias("visit"))
-    return out if strict else out.where(F.col("visit").isNotNull())
+    if strict:
+        a1 = require(a1, visit_ordinal(VISIT, strict=False).isNotNull(), F.concat(F.lit("visit code without an ordinal: "), F.col(VISIT)))
+    out = a1.select(ROW_ID, KEY, VISIT, visit_ordinal(VISIT, strict=False).alias("visit"))
+    return out.where(F.col("visit").isNotNull())
 
 
 def latest_demographics_visit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +183,10 @@ def roster_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_visit_dates(spark: SparkSession, data_dir: str, strict: bool = True) -> DataFrame:
     """Neuropsychology visit dates parsed from their several text formats."""
     c1 = read_form(spark, data_dir, "c1")
-    return c1.select(ROW_ID, "VISITDATE", parse_date("VISITDATE", strict=strict).alias("visit_date"))
+    if strict:
+        readable = parse_date("VISITDATE", strict=False).isNotNull() | F.col("VISITDATE").isNull() | is_sentinel("VISITDATE", "string")
+        c1 = require(c1, readable, F.concat(F.lit("unparseable date: "), F.col("VISITDATE")))
+    return c1.select(ROW_ID, "VISITDATE", parse_date("VISITDATE", strict=False).alias("visit_date"))
 
 
 def sentinel_value_counts(spark: SparkSession, data_dir: str, form: str = "a1") -> DataFrame:

@@ -37,7 +37,7 @@ from cohortsync.operators.crosswalk import (
     drop_unmapped,
     rules_in_order,
 )
-from cohortsync.operators.relational import all_whole
+from cohortsync.operators.relational import all_whole, require
 from cohortsync.plans.consolidation import family_history_flags
 from cohortsync.plans.study import KEY, ROW_ID, VISIT, chain_for, read_forms, study_crosswalk
 from cohortsync.sources.files import read_staging_csv, typed_staging_rows, write_csv, write_parquet
@@ -121,7 +121,9 @@ def family_history_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def moca_text_to_int(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged MoCA total as an integer; '' gives NULL and any other non-integer fails."""
     staged = read_table(spark, data_dir, "staged_subjects")
-    return staged.select("adrc_long_id", "lst_moca", text_to_int("lst_moca").alias("moca"))
+    readable = F.col("lst_moca").isNull() | (F.col("lst_moca") == F.lit("")) | text_to_int("lst_moca", strict=False).isNotNull()
+    staged = require(staged, readable, F.concat(F.lit("not an integer: "), F.col("lst_moca")))
+    return staged.select("adrc_long_id", "lst_moca", text_to_int("lst_moca", strict=False).alias("moca"))
 
 
 def truncate_cdr_code(spark: SparkSession, data_dir: str) -> DataFrame:

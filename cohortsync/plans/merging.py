@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cohortsync.functions.scalar import text_to_int
 from cohortsync.operators.history import is_informant, latest_year_visits, newest_informants, snapshot
 from cohortsync.operators.merge import change_preview, insert_missing, patch, prepare_batch, resolve_batch, upsert
-from cohortsync.operators.relational import anti_join, left_join_children, left_join_filtered, next_version, semi_join
+from cohortsync.operators.relational import anti_join, left_join_children, left_join_filtered, next_version, require, semi_join
 from cohortsync.sources.files import write_parquet
 from cohortsync.sources.forms import read_table
 from cohortsync.sources.schemas import (
@@ -208,10 +208,11 @@ def patch_contact_table(contacts: DataFrame, batch: DataFrame, master: DataFrame
 def patch_visit_table(visits: DataFrame, batch: DataFrame, master: DataFrame) -> DataFrame:
     """Visits matching the staged study year take the staged values; one staged test date
     feeds all three test-date columns even when the score is NULL."""
+    readable = F.col("lst_moca").isNull() | (F.col("lst_moca") == F.lit("")) | text_to_int("lst_moca", strict=False).isNotNull()
     resolved = (
-        resolve_batch(batch, master)
+        require(resolve_batch(batch, master), readable, F.concat(F.lit("not an integer: "), F.col("lst_moca")))
         .where(F.col("yr_in_study").isNotNull())
-        .withColumn("__moca", text_to_int("lst_moca"))
+        .withColumn("__moca", text_to_int("lst_moca", strict=False))
         .select("subject_id", "yr_in_study", *dict.fromkeys(VISIT_ASSIGNMENTS.values()))
     )
     return patch(visits, resolved, ["subject_id", "yr_in_study"], VISIT_ASSIGNMENTS)

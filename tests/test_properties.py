@@ -222,3 +222,23 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, sf0001, job):
     plan = fn(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_strict_checks_fail_even_when_the_column_is_not_read(spark, odd):
+    """The odd table set has NULL visit codes in the medical-history form."""
+    from cohortsync.plans import consolidation
+
+    with pytest.raises(Exception):
+        consolidation.latest_medical_history(spark, odd).count()
+    with pytest.raises(Exception):
+        consolidation.consolidated_rows(spark, odd).select("RID").count()
+
+
+def test_conflicting_staged_rows_stop_the_merge_before_any_write(spark, odd, tmp_path):
+    from cohortsync.plans import merging as M
+
+    target = str(tmp_path / "run")
+    with pytest.raises(Exception):
+        M.write_migration(spark, M.read_tables(spark, odd), M.read_staged(spark, odd), M.read_history(spark, odd), target)
+    assert not (tmp_path / "run" / "tbl_subject").exists()
+    assert not (tmp_path / "run" / "_MIGRATION_COMMITTED").exists()
