@@ -286,14 +286,20 @@ def snapshot_before_merge(spark: SparkSession, data_dir: str, archived_at=None)
     return spark.read.parquet(path).select(*HISTORY_NAMES)
 
 
-def append_history(spark: SparkSession, data_dir: str, archived_at=None) -> DataFrame:
-    """The history with this run's rows appended; earlier versions are untouched."""
-    history = read_history(spark, data_dir)
-    folder = run_folder(spark, "append_history")
-    rows = snapshot_rows(spark, data_dir, archived_at)
-    write_parquet(history.select(*HISTORY_NAMES), f"{folder}/version_control", partition_by=["migration_id"])
-    write_parquet(rows, f"{folder}/version_control", mode="append", partition_by=["migration_id"])
-    return spark.read.parquet(f"{folder}/version_control").select(*HISTORY_NAMES)
+def append_history(spark: SparkSession, data_dir: str, archived_at=None, history_path: str | None = None) -> DataFrame:
+    """The history with this run's rows appended; earlier versions are never rewritten.
+
+    Only the run's own partition is written (to ``history_path``, partitioned by run id,
+    default a fresh run folder); the result is the existing history plus the rows read
+    back from that partition, so no earlier row is copied.
+    """
+    history = read_history(spark, data_dir).select(*HISTORY_NAMES)
+    run_id = (latest_version(history) or 0) + 1
+    rows = snapshot_rows(spark, data_dir, archived_at, migration_id=run_id)
+    path = history_path or f"{run_folder(spark, 'append_history')}/version_control"
+    write_parquet(rows, path, mode="append", partition_by=["migration_id"])
+    appended = spark.read.parquet(path).where(F.col("migration_id") == F.lit(run_id))
+    return history.unionByName(appended.select(*HISTORY_NAMES))
 
 
 @dataclass
