@@ -437,3 +437,13 @@ def clear_staging_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     target = run_folder(spark, "clear_staging_after_merge")
     write_migration(spark, read_tables(spark, data_dir), read_staged(spark, data_dir), read_history(spark, data_dir), target)
     return spark.read.parquet(f"{target}/staged_subjects").select(*STAGING_NAMES)
+
+
+def batch_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per master column: how many master rows the staged batch would change, and how many
+    of those changes fill a value that is NULL today."""
+    preview = batch_change_preview(spark, data_dir)
+    return preview.groupBy("column_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_changes"),
+        F.count_if(F.col("old_value").isNull()).cast("bigint").alias("n_filled"),
+    )

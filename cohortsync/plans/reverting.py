@@ -260,3 +260,19 @@ def diff_baseline(spark: SparkSession, data_dir: str, version: int = 1) -> DataF
     pairs += [(f"visit_{t}", f"archived_{h}", f"current_visit_{t}", f"archived_visit_{t}") for t, h in VISIT_RESTORE_EXTENDED.items()]
     pairs = [(a, b, c, d if d != c else d + "_archived") for a, b, c, d in pairs]
     return diff_pairs(joined, pairs, ["id", KEY])
+
+
+def history_version_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per archived run: its time, rows, distinct subjects and registry ids, and
+    subjects archived more than once (tied latest visit years), to choose a version to
+    compare with or restore."""
+    history = read_history(spark, data_dir)
+    per_subject = history.groupBy("migration_id", "subject_id").agg(
+        F.count(F.lit(1)).alias("__n"), F.max("archived_at").alias("__at"), F.max(KEY).alias("__bk")
+    )
+    return per_subject.groupBy("migration_id").agg(
+        F.max("__at").alias("archived_at"),
+        F.sum("__n").cast("bigint").alias("n_rows"),
+        F.count(F.lit(1)).cast("bigint").alias("n_subjects"),
+        F.count_if(F.col("__n") > 1).cast("bigint").alias("n_subjects_repeated"),
+    )

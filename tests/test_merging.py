@@ -28,6 +28,7 @@ MERGE_JOBS = [
     "staged_visits_without_match",
     "batch_change_preview",
     "clear_staging_after_merge",
+    "batch_change_counts",
 ]
 REVERT_JOBS = [
     "revert_screen",
@@ -36,6 +37,7 @@ REVERT_JOBS = [
     "revert_newest_informant",
     "diff_latest_version",
     "export_latest_diff_csv",
+    "history_version_summary",
 ]
 
 
