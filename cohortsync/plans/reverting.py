@@ -119,14 +119,31 @@ def revert_visits_extended(spark: SparkSession, data_dir: str, version: int | No
 
 
 def restored_tables(tables, archived: DataFrame, extended: bool = False) -> dict[str, DataFrame]:
-    """All five tables restored from one version's images (the core or extended preset)."""
+    """All five tables restored from one version's images (the core or extended preset).
+
+    The image of each master row is chosen once, over every restored column, and shared
+    by the five tables (visits choose per study year), so each table's values come from
+    the same archived row and the history is joined to the master only twice.
+    """
     master = tables["tbl_subject"]
+    subject_cols = EXTENDED_SUBJECT if extended else CORE_SUBJECT
+    visit_map = VISIT_RESTORE_EXTENDED if extended else VISIT_RESTORE
+    wide = {c: c for c in [*subject_cols, *SCREEN_RESTORE.values(), *RECRUITMENT_RESTORE.values(), *CONTACT_RESTORE.values()]}
+    images = chosen_images(master, archived, wide)
+    year_images = chosen_images(master, archived, visit_map, by_year=True)
+    contacts = tables["tbl_subject_contacts"]
+    if extended:
+        newest = newest_informants(contacts).select(F.col("id").alias("__newest"))
+        marked = contacts.join(newest, contacts["id"] == newest["__newest"], "left")
+        restored_contacts = restore(marked, images, CONTACT_RESTORE, "subject_id", predicate=F.col("__newest").isNotNull()).select(*contacts.columns)
+    else:
+        restored_contacts = restore(contacts, images, CONTACT_RESTORE, "subject_id", predicate=is_informant())
     return {
-        "tbl_subject": restore_subjects(master, archived, EXTENDED_SUBJECT if extended else CORE_SUBJECT),
-        "tbl_subject_screen": restore_screens(tables["tbl_subject_screen"], master, archived),
-        "tbl_recruitment": restore_recruitment(tables["tbl_recruitment"], master, archived),
-        "tbl_subject_contacts": restore_informants(tables["tbl_subject_contacts"], master, archived, newest_only=extended),
-        "tbl_visits": restore_visits(tables["tbl_visits"], master, archived, extended=extended),
+        "tbl_subject": restore(master, images, {c: c for c in subject_cols}, "id"),
+        "tbl_subject_screen": restore(tables["tbl_subject_screen"], images, SCREEN_RESTORE, "subject_id"),
+        "tbl_recruitment": restore(tables["tbl_recruitment"], images, RECRUITMENT_RESTORE, "subject_id"),
+        "tbl_subject_contacts": restored_contacts,
+        "tbl_visits": restore(tables["tbl_visits"], year_images, visit_map, "subject_id", by_year=True),
     }
 
 

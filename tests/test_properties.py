@@ -242,3 +242,17 @@ def test_conflicting_staged_rows_stop_the_merge_before_any_write(spark, odd, tmp
         M.write_migration(spark, M.read_tables(spark, odd), M.read_staged(spark, odd), M.read_history(spark, odd), target)
     assert not (tmp_path / "run" / "tbl_subject").exists()
     assert not (tmp_path / "run" / "_MIGRATION_COMMITTED").exists()
+
+
+def test_full_restore_agrees_with_single_table_restores(spark, sf001):
+    from cohortsync.operators.history import version_rows_of
+    from cohortsync.plans import merging as M
+    from cohortsync.plans import reverting as R
+
+    tables = M.read_tables(spark, sf001)
+    restored = R.restored_tables(tables, version_rows_of(M.read_history(spark, sf001), 1))
+    assert rows_of(restored["tbl_subject_screen"]) == rows_of(R.revert_screen(spark, sf001))
+    assert rows_of(restored["tbl_recruitment"]) == rows_of(R.revert_recruitment(spark, sf001))
+    assert rows_of(restored["tbl_subject_contacts"]) == rows_of(R.revert_informants(spark, sf001))
+    assert restored["tbl_visits"].count() == tables["tbl_visits"].count()
+    assert restored["tbl_subject"].count() == tables["tbl_subject"].count()
