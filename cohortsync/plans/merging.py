@@ -19,7 +19,7 @@ from cohortsync.functions.scalar import text_to_int
 from cohortsync.operators.history import is_informant, latest_year_visits, newest_informants, snapshot
 from cohortsync.operators.merge import change_preview, insert_missing, patch, prepare_batch, resolve_batch, upsert
 from cohortsync.operators.relational import anti_join, left_join_children, left_join_filtered, next_version, require, semi_join
-from cohortsync.sources.files import write_parquet
+from cohortsync.sources.files import reset_table, write_parquet
 from cohortsync.sources.forms import read_table
 from cohortsync.sources.schemas import (
     HISTORY_NAMES,
@@ -388,7 +388,7 @@ def write_migration(spark: SparkSession, tables: Mapping[str, DataFrame], staged
     for name, df in plan.tables.items():
         write_parquet(df, f"{target}/{name}", mode="overwrite")
     write_parquet(plan.history_rows, f"{target}/version_control_new", mode="overwrite", partition_by=["migration_id"])
-    write_parquet(plan.staging, f"{target}/staged_subjects", mode="overwrite")
+    reset_table(spark, f"{target}/staged_subjects", STAGING_SCHEMA)
     spark.createDataFrame([{"migration_id": plan.migration_id, "committed": True}]).coalesce(1).write.mode("overwrite").json(
         f"{target}/{COMMIT_MARKER}"
     )

@@ -140,5 +140,7 @@ def overlong_counts(df: DataFrame, schema: T.StructType = STAGING_SCHEMA) -> dic
     return out
 
 
-def describe_type(data_type: T.DataType) -> str:
-    return type_name(data_type)
+def reset_table(spark: SparkSession, path: str, schema: T.StructType) -> str:
+    """Replace the table at ``path`` with an empty one of ``schema`` (columns and types kept)."""
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+    return path
