@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortsync.functions.scalar import blank_to_null, value_text
-from cohortsync.sources.schemas import DEFAULT_TEXT_LIMIT, STAGING_SCHEMA, TEXT_LIMITS, type_name
+from cohortsync.sources.schemas import DEFAULT_TEXT_LIMIT, STAGING_SCHEMA, TEXT_LIMITS
 
 CSV_OPTIONS = {
     "header": "true",
