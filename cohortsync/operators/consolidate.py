@@ -122,9 +122,14 @@ def consolidate(
     for s in part_steps:
         df = forms[s.form]
         if s.reduce == "flags":
+            # Reduce the (typically largest) form first with a hash aggregation of
+            # booleans, so only one row per participant enters the struct aggregation.
+            pre = [F.bool_or(in_codes(c, s.codes)).alias(f"__p_{s.form}_{i}") for i, c in enumerate(s.columns)]
+            pre += [F.bool_or(F.col(c).isNotNull()).alias(f"__n_{s.form}_{i}") for i, c in enumerate(s.columns)]
+            df = df.groupBy(key).agg(*pre)
             own = [F.lit(True).alias(f"__h_{s.form}")]
-            own += [in_codes(c, s.codes).alias(f"__p_{s.form}_{i}") for i, c in enumerate(s.columns)]
-            own += [F.col(c).isNotNull().alias(f"__n_{s.form}_{i}") for i, c in enumerate(s.columns)]
+            own += [F.col(f"__p_{s.form}_{i}") for i in range(len(s.columns))]
+            own += [F.col(f"__n_{s.form}_{i}") for i in range(len(s.columns))]
             aggs += [F.bool_or(o).alias(o) for o in [f"__h_{s.form}"] + [f"__{k}_{s.form}_{i}" for k in ("p", "n") for i in range(len(s.columns))]]
         elif s.reduce == "latest":
             ordinal_of = visit_ordinal(F.col(visit_code), strict=False)

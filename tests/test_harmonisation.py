@@ -66,3 +66,13 @@ def test_load_fails_whole_on_long_value(spark, tmp_path):
     with pytest.raises(Exception):
         H.load_staging(good.unionByName(bad), table)
     assert not (tmp_path / "staging").exists() or not list((tmp_path / "staging").glob("*.parquet"))
+
+
+def test_family_history_label_inside_harmonisation_matches_the_flags_job(spark, sf001):
+    from pyspark.sql import functions as F
+
+    derived = H.derive_columns_rules(spark, sf001).select("RID", F.col("ms_famhxad").alias("derived"))
+    label = H.family_history_label(spark, sf001)
+    joined = derived.join(label, "RID", "left")
+    assert joined.where(F.col("ms_famhxad").isNotNull() & (F.col("derived") != F.col("ms_famhxad"))).count() == 0
+    assert joined.where(F.col("ms_famhxad").isNull() & (F.col("derived") != "Unknown")).count() == 0
