@@ -9,6 +9,7 @@ folder and marks the folder committed only after the last write succeeded.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ from cohortsync.functions.scalar import text_to_int
 from cohortsync.operators.history import is_informant, latest_year_visits, newest_informants, snapshot
 from cohortsync.operators.merge import change_preview, insert_missing, patch, prepare_batch, resolve_batch, upsert
 from cohortsync.operators.relational import anti_join, left_join_children, left_join_filtered, next_version, require, semi_join
-from cohortsync.sources.files import reset_table, write_parquet
+from cohortsync.sources.files import empty_table, write_parquet
 from cohortsync.sources.forms import read_table
 from cohortsync.sources.schemas import (
     HISTORY_NAMES,
@@ -343,10 +344,8 @@ def migrate(
 
 
 COMMIT_MARKER = "_MIGRATION_COMMITTED"
-
-
 MANIFEST_SCHEMA = "migration_id int, archived_at string"
-MARKER_SCHEMA = "migration_id int, committed boolean"
+MARKER_SCHEMA = "migration_id int, attempt string"
 
 
 def _manifest(spark: SparkSession, target: str) -> dict | None:
@@ -357,49 +356,58 @@ def _manifest(spark: SparkSession, target: str) -> dict | None:
     return None if row is None else row.asDict()
 
 
-def _committed(spark: SparkSession, target: str) -> bool:
+def committed_folder(spark: SparkSession, target: str) -> str | None:
+    """The folder holding a committed merge's outputs, or None if nothing committed."""
     try:
-        return spark.read.schema(MARKER_SCHEMA).json(f"{target}/{COMMIT_MARKER}").count() > 0
+        row = spark.read.schema(MARKER_SCHEMA).json(f"{target}/{COMMIT_MARKER}").first()
     except Exception:
-        return False
+        return None
+    return None if row is None else f"{target}/{row.attempt}"
 
 
-def write_migration(spark: SparkSession, tables: Mapping[str, DataFrame], staged: DataFrame, history: DataFrame, target: str, archived_at=None) -> DataFrame:
-    """Run a merge into ``target``: manifest, new tables, history partition, staging, marker.
+def _write_json(spark: SparkSession, record: dict, path: str) -> None:
+    """A one-record JSON marker; fails rather than replace an existing one."""
+    spark.createDataFrame([record]).coalesce(1).write.mode("errorifexists").json(path)
 
-    The manifest fixes the run id and time before any data is written.  A rerun into the
-    same target after a stop or failure reuses them and overwrites every output, so the
-    result is that of one successful run and the history partition is never duplicated.
-    Staging is cleared last; the commit marker is written only after every other write.
+
+def write_migration(spark: SparkSession, tables: Mapping[str, DataFrame], staged: DataFrame, history: DataFrame, target: str, archived_at=None) -> DataFrame:
+    """Run a merge into ``target``; returns the row counts of the committed outputs.
+
+    The manifest (run id and time) is written once, before any data.  Each attempt
+    writes the validated batch, the five new tables, the history partition and the
+    emptied staging table into its own new folder ``target/attempt-<id>``; the commit
+    marker, written last and never replaced, names the attempt that completed.  A rerun
+    after a stop or failure reuses the manifest and writes a new attempt, so the result is
+    that of one successful run and the committed history holds each archived row once.
+    Nothing is ever deleted: a stopped attempt's folder stays, unreferenced.
     """
+    done = committed_folder(spark, target)
+    if done is not None:
+        return summary(spark, done)
     manifest = _manifest(spark, target)
-    if manifest is not None and _committed(spark, target):
-        return summary(spark, target)
     run_id = manifest["migration_id"] if manifest else None
     at = dt.datetime.fromisoformat(manifest["archived_at"]) if manifest else archived_at
+    attempt = f"attempt-{uuid.uuid4().hex}"
+    out = f"{target}/{attempt}"
     # Validate the batch once and keep it: every output reads the same one-row-per-key
     # batch, and a conflicting batch fails here, before any table is written.
-    write_parquet(prepare_batch(staged, KEY), f"{target}/_batch", mode="overwrite")
-    batch = spark.read.parquet(f"{target}/_batch")
+    batch = spark.read.parquet(write_parquet(prepare_batch(staged, KEY), f"{out}/_batch"))
     plan = migrate(tables, staged, history, archived_at=at, migration_id=run_id, batch=batch)
     if manifest is None:
-        record = {"migration_id": plan.migration_id, "archived_at": plan.archived_at.isoformat()}
-        spark.createDataFrame([record]).coalesce(1).write.mode("overwrite").json(f"{target}/_manifest")
+        _write_json(spark, {"migration_id": plan.migration_id, "archived_at": plan.archived_at.isoformat()}, f"{target}/_manifest")
     for name, df in plan.tables.items():
-        write_parquet(df, f"{target}/{name}", mode="overwrite")
-    write_parquet(plan.history_rows, f"{target}/version_control_new", mode="overwrite", partition_by=["migration_id"])
-    reset_table(spark, f"{target}/staged_subjects", STAGING_SCHEMA)
-    spark.createDataFrame([{"migration_id": plan.migration_id, "committed": True}]).coalesce(1).write.mode("overwrite").json(
-        f"{target}/{COMMIT_MARKER}"
-    )
-    return summary(spark, target)
+        write_parquet(df, f"{out}/{name}")
+    write_parquet(plan.history_rows, f"{out}/version_control_new", partition_by=["migration_id"])
+    empty_table(spark, f"{out}/staged_subjects", STAGING_SCHEMA)
+    _write_json(spark, {"migration_id": plan.migration_id, "attempt": attempt}, f"{target}/{COMMIT_MARKER}")
+    return summary(spark, out)
 
 
-def summary(spark: SparkSession, target: str) -> DataFrame:
-    """Row counts of a committed run's outputs."""
+def summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of a merge's outputs."""
     parts = []
     for name in [*OPERATIONAL_TABLES, "version_control_new", "staged_subjects"]:
-        parts.append(spark.read.parquet(f"{target}/{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows"))
+        parts.append(spark.read.parquet(f"{folder}/{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -418,17 +426,17 @@ def migrate_batch(spark: SparkSession, data_dir: str, archived_at=None) -> DataF
 def migrate_batch_restart(spark: SparkSession, data_dir: str, archived_at=None) -> DataFrame:
     """A merge stopped after some writes, then rerun into the same folder.
 
-    The first attempt stops once the new master table and history partition are written
-    (before the commit marker); the rerun reuses the manifest and ends exactly as one
-    successful run, with each archived row written once.
+    The first attempt writes its manifest, new master table and history partition and
+    stops before the commit marker; the rerun reuses the manifest and ends exactly as one
+    successful run, with each archived row committed once.
     """
     target = run_folder(spark, "migrate_batch_restart")
     tables, staged, history = read_tables(spark, data_dir), read_staged(spark, data_dir), read_history(spark, data_dir)
     plan = migrate(tables, staged, history, archived_at=archived_at)
-    record = {"migration_id": plan.migration_id, "archived_at": plan.archived_at.isoformat()}
-    spark.createDataFrame([record]).coalesce(1).write.mode("overwrite").json(f"{target}/_manifest")
-    write_parquet(plan.tables["tbl_subject"], f"{target}/tbl_subject", mode="overwrite")
-    write_parquet(plan.history_rows, f"{target}/version_control_new", mode="overwrite", partition_by=["migration_id"])
+    _write_json(spark, {"migration_id": plan.migration_id, "archived_at": plan.archived_at.isoformat()}, f"{target}/_manifest")
+    stopped = f"{target}/attempt-{uuid.uuid4().hex}"
+    write_parquet(plan.tables["tbl_subject"], f"{stopped}/tbl_subject")
+    write_parquet(plan.history_rows, f"{stopped}/version_control_new", partition_by=["migration_id"])
     return write_migration(spark, tables, staged, history, target)
 
 
@@ -436,7 +444,7 @@ def clear_staging_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after a successful merge: no rows, the 41 columns unchanged."""
     target = run_folder(spark, "clear_staging_after_merge")
     write_migration(spark, read_tables(spark, data_dir), read_staged(spark, data_dir), read_history(spark, data_dir), target)
-    return spark.read.parquet(f"{target}/staged_subjects").select(*STAGING_NAMES)
+    return spark.read.parquet(f"{committed_folder(spark, target)}/staged_subjects").select(*STAGING_NAMES)
 
 
 def batch_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortsync.operators.merge import conflicting_keys
@@ -16,15 +18,16 @@ def sync(spark: SparkSession, data_dir: str, target: str, archived_at=None, on_c
 
     Two participants can carry the same registry id in the roster, which stages that id
     twice with different values.  With ``on_conflict="quarantine"`` those staged rows are
-    written to ``target/quarantine_conflicts`` for review and the rest is merged; with
+    written to a ``quarantine_conflicts`` folder under ``target`` for review and the rest is merged; with
     ``"fail"`` the merge stops.  The staging table is written once and shared by every
     output, which also cuts the lineage between the two halves.
     """
-    staged = load_staging(harmonise_staging(spark, data_dir), f"{target}/staging_loaded")
+    work = f"{target}/sync-{uuid.uuid4().hex}"
+    staged = load_staging(harmonise_staging(spark, data_dir), f"{work}/staging_loaded")
     if on_conflict == "quarantine":
-        conflicts = conflicting_keys(staged)
-        staged.join(conflicts, "adrc_long_id", "left_semi").write.mode("overwrite").parquet(f"{target}/quarantine_conflicts")
-        staged = staged.join(spark.read.parquet(f"{target}/quarantine_conflicts").select("adrc_long_id").distinct(), "adrc_long_id", "left_anti")
+        quarantine = f"{work}/quarantine_conflicts"
+        staged.join(conflicting_keys(staged), "adrc_long_id", "left_semi").write.mode("errorifexists").parquet(quarantine)
+        staged = staged.join(spark.read.parquet(quarantine).select("adrc_long_id").distinct(), "adrc_long_id", "left_anti")
     return write_migration(spark, read_tables(spark, data_dir), staged, read_history(spark, data_dir), target, archived_at)
 
 

@@ -140,7 +140,7 @@ def overlong_counts(df: DataFrame, schema: T.StructType = STAGING_SCHEMA) -> dic
     return out
 
 
-def reset_table(spark: SparkSession, path: str, schema: T.StructType) -> str:
-    """Replace the table at ``path`` with an empty one of ``schema`` (columns and types kept)."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+def empty_table(spark: SparkSession, path: str, schema: T.StructType) -> str:
+    """Write an empty table of ``schema`` (columns and types kept) at a new ``path``."""
+    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
     return path

@@ -8,8 +8,9 @@ arrive late, repeated or in any batch split.
 
 Results are kept as an upsert log: in update mode every micro-batch emits the current
 value of each participant it touched, and ``foreachBatch`` writes those rows to the
-batch's own folder.  A replayed batch overwrites its folder, so the log is idempotent,
-and the current table is each participant's row from the highest batch.
+batch's own folder.  A batch replayed after a failure appends the same rows again (its
+output is fixed by its offsets and the saved state), and the current table, each
+participant's row from the highest batch, is the same either way.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ def read_export_stream(spark: SparkSession, landing: str, form: str, max_files_p
 
 def _log_writer(log_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{log_path}/batch_id={batch_id}")
 
     return write
 

@@ -240,7 +240,7 @@ def test_conflicting_staged_rows_stop_the_merge_before_any_write(spark, odd, tmp
     target = str(tmp_path / "run")
     with pytest.raises(Exception):
         M.write_migration(spark, M.read_tables(spark, odd), M.read_staged(spark, odd), M.read_history(spark, odd), target)
-    assert not (tmp_path / "run" / "tbl_subject").exists()
+    assert not list((tmp_path / "run").glob("attempt-*/tbl_subject"))
     assert not (tmp_path / "run" / "_MIGRATION_COMMITTED").exists()
 
 
