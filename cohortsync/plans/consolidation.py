@@ -194,10 +194,12 @@ def sentinel_value_counts(spark: SparkSession, data_dir: str, form: str = "a1")
     return sentinel_counts(read_form(spark, data_dir, form))
 
 
-def participants_per_site_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def participants_per_site_approx(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct participants with family-history rows per site and visit code.
 
     HyperLogLog++ sketches merge map-side, so the hot participant costs nothing extra.
+    rsd 0.02 (about 4,000 registers, 3 KB per group and task) keeps about 95 % of groups
+    within 4 % of the exact count; a smaller rsd multiplies sketch memory by four per halving.
     """
     a3 = read_form(spark, data_dir, "a3")
     return a3.groupBy("SITEID", VISIT).agg(F.approx_count_distinct(KEY, rsd).cast("double").alias("participants"))
