@@ -20,7 +20,7 @@ from cohortsync.functions.scalar import text_to_int
 from cohortsync.operators.history import is_informant, latest_year_visits, newest_informants, snapshot
 from cohortsync.operators.merge import change_preview, insert_missing, patch, prepare_batch, resolve_batch, upsert
 from cohortsync.operators.relational import anti_join, left_join_children, left_join_filtered, next_version, require, semi_join
-from cohortsync.sources.files import empty_table, write_parquet
+from cohortsync.sources.files import empty_table, write_all, write_parquet
 from cohortsync.sources.forms import read_table
 from cohortsync.sources.schemas import (
     HISTORY_NAMES,
@@ -395,9 +395,9 @@ def write_migration(spark: SparkSession, tables: Mapping[str, DataFrame], staged
     plan = migrate(tables, staged, history, archived_at=at, migration_id=run_id, batch=batch)
     if manifest is None:
         _write_json(spark, {"migration_id": plan.migration_id, "archived_at": plan.archived_at.isoformat()}, f"{target}/_manifest")
-    for name, df in plan.tables.items():
-        write_parquet(df, f"{out}/{name}")
-    write_parquet(plan.history_rows, f"{out}/version_control_new", partition_by=["migration_id"])
+    writes = [(df, f"{out}/{name}", {}) for name, df in plan.tables.items()]
+    writes.append((plan.history_rows, f"{out}/version_control_new", {"partition_by": ["migration_id"]}))
+    write_all(writes)
     empty_table(spark, f"{out}/staged_subjects", STAGING_SCHEMA)
     _write_json(spark, {"migration_id": plan.migration_id, "attempt": attempt}, f"{target}/{COMMIT_MARKER}")
     return summary(spark, out)

@@ -29,7 +29,7 @@ from cohortsync.operators.history import (
 )
 from cohortsync.operators.relational import top_per_key
 from cohortsync.plans.merging import latest_version, read_history, read_tables
-from cohortsync.sources.files import write_csv, write_parquet
+from cohortsync.sources.files import write_all, write_csv, write_parquet
 from cohortsync.sources.forms import read_table
 from cohortsync.workspace import run_folder
 
@@ -149,8 +149,7 @@ def restored_tables(tables, archived: DataFrame, extended: bool = False) -> dict
 
 def _write_tables(spark: SparkSession, tables: dict[str, DataFrame], job: str) -> DataFrame:
     folder = run_folder(spark, job)
-    for name, df in tables.items():
-        write_parquet(df, f"{folder}/{name}")
+    write_all([(df, f"{folder}/{name}", {}) for name, df in tables.items()])
     parts = [
         spark.read.parquet(f"{folder}/{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
         for name in tables

@@ -144,3 +144,16 @@ def empty_table(spark: SparkSession, path: str, schema: T.StructType) -> str:
     """Write an empty table of ``schema`` (columns and types kept) at a new ``path``."""
     spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
     return path
+
+
+def write_all(writes: list[tuple[DataFrame, str, dict]], max_parallel: int = 8) -> list[str]:
+    """Run independent writes as concurrent Spark jobs; the first failure is raised.
+
+    Each entry is (frame, path, keyword arguments of ``write_parquet``).  The jobs share
+    the cluster instead of queueing one after another; each still commits on its own.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(writes)))) as pool:
+        futures = [pool.submit(write_parquet, df, path, **kwargs) for df, path, kwargs in writes]
+        return [f.result() for f in futures]
