@@ -76,3 +76,7 @@ def test_family_history_label_inside_harmonisation_matches_the_flags_job(spark,
     joined = derived.join(label, "RID", "left")
     assert joined.where(F.col("ms_famhxad").isNotNull() & (F.col("derived") != F.col("ms_famhxad"))).count() == 0
     assert joined.where(F.col("ms_famhxad").isNull() & (F.col("derived") != "Unknown")).count() == 0
+
+
+def test_harmonised_staging_matches_reference_sql(spark, sf001):
+    assert_matches(H.harmonise_staging(spark, sf001), sf001, reference_sql("harmonise_staging"))
