@@ -80,3 +80,7 @@ def test_family_history_label_inside_harmonisation_matches_the_flags_job(spark,
 
 def test_harmonised_staging_matches_reference_sql(spark, sf001):
     assert_matches(H.harmonise_staging(spark, sf001), sf001, reference_sql("harmonise_staging"))
+
+
+def test_crosswalk_projection_matches_reference_sql(spark, sf001):
+    assert_matches(H.crosswalk_projection(spark, sf001), sf001, reference_sql("crosswalk_projection"))

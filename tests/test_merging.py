@@ -49,3 +49,8 @@ def test_merge_matches_reference_sql(spark, sf001, job):
 @pytest.mark.parametrize("job", REVERT_JOBS)
 def test_revert_matches_reference_sql(spark, sf001, job):
     assert_matches(getattr(R, job)(spark, sf001), sf001, reference_sql(job))
+
+
+@pytest.mark.parametrize("job", ["revert_to_version", "revert_to_version_exact"])
+def test_full_restores_keep_row_counts(spark, sf001, job):
+    assert_matches(getattr(R, job)(spark, sf001), sf001, reference_sql(job))
