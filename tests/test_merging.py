@@ -54,3 +54,15 @@ def test_revert_matches_reference_sql(spark, sf001, job):
 @pytest.mark.parametrize("job", ["revert_to_version", "revert_to_version_exact"])
 def test_full_restores_keep_row_counts(spark, sf001, job):
     assert_matches(getattr(R, job)(spark, sf001), sf001, reference_sql(job))
+
+
+@pytest.mark.parametrize("job", ["migrate_batch", "migrate_batch_restart"])
+def test_merge_row_counts_match_reference_sql(spark, sf001, job):
+    assert_matches(getattr(M, job)(spark, sf001), sf001, reference_sql(job))
+
+
+@pytest.mark.parametrize("job", ["stream_family_history_flags", "stream_latest_demographics"])
+def test_streams_equal_whole_table_results(spark, sf001, job):
+    from cohortsync.streaming import incremental
+
+    assert_matches(getattr(incremental, job)(spark, sf001), sf001, reference_sql(job))
