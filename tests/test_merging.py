@@ -66,3 +66,7 @@ def test_streams_equal_whole_table_results(spark, sf001, job):
     from cohortsync.streaming import incremental
 
     assert_matches(getattr(incremental, job)(spark, sf001), sf001, reference_sql(job))
+
+
+def test_diff_baseline_matches_reference_sql(spark, sf001):
+    assert_matches(R.diff_baseline(spark, sf001), sf001, reference_sql("diff_baseline"))
