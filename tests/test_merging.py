@@ -35,6 +35,8 @@ REVERT_JOBS = [
     "revert_recruitment",
     "revert_informants",
     "revert_newest_informant",
+    "revert_visits",
+    "revert_visits_extended",
     "diff_latest_version",
     "export_latest_diff_csv",
     "history_version_summary",
