@@ -94,3 +94,36 @@ def test_contract_check_reports_status(spark):
     df = spark.createDataFrame([("x" * 300, "1", "y" * 16)], "a string, b string, naccid string").withColumn("extra", F.lit(1))
     got = {r.column_name: (r.status, r.n_too_long) for r in contract_check(df, layout).collect()}
     assert got == {"a": ("ok", 1), "b": ("type", 0), "naccid": ("ok", 1), "extra": ("unexpected", None)}
+
+
+def test_form_csv_reader_nulls_sentinels_then_types(spark, tmp_path):
+    from cohortsync.sources.forms import read_form_csv
+
+    # Made-up export rows: quoted and bare -4, missing-value tokens, a quoted comma.
+    text = (
+        '"ID","RID","SITEID","VISCODE","ENTRY","VERIFY","USERID","USERDATE","TRTBIOMARK","ADVEVENT"\n'
+        '1,10,3,"y1",1,1,"u","2020-01-02 03:04:05","-4",-4\n'
+        '2,11,3,"y2",1,1,"NA","2020-01-02 03:04:05",1,"0"\n'
+        '3,12,3,"",1,1,"a,b",,N/A,\n'
+    )
+    path = tmp_path / "uds_a4ard.csv"
+    path.write_text(text)
+    rows = sorted(read_form_csv(spark, str(path), "a4a").collect(), key=lambda r: r.ID)
+    assert [(r.TRTBIOMARK, r.ADVEVENT) for r in rows] == [(None, None), (1, 0), (None, None)]
+    assert [r.USERID for r in rows] == ["u", None, "a,b"]
+    assert rows[2].VISCODE is None and rows[2].USERDATE is None
+
+
+def test_scalar_helpers(spark):
+    from cohortsync.functions import codes
+    from cohortsync.functions import scalar as S
+
+    df = spark.createDataFrame([(12.0, 3, "Welsh", 7), (12.05, 1, None, 9), (None, None, "Welsh", None)], "x double, c int, t string, p int")
+    got = df.select(
+        S.integer_text("x").alias("i"),
+        S.decode_or_text("c", codes.LANG_MAP, "Other", "t").alias("d"),
+        S.level("p", codes.LANGUAGE_PROFICIENCY_MAP).alias("l"),
+        S.tristate_label("c").alias("y"),
+    ).collect()
+    assert [(r.i, r.d, r.l) for r in got] == [("12", "Welsh", "Like Native"), ("12.05", "English", None), (None, "Welsh", None)]
+    assert [r.y for r in got] == ["Unknown", "Yes", "Unknown"]
