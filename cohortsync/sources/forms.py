@@ -12,13 +12,29 @@ from cohortsync.sources.schemas import FORM_SCHEMAS, FORM_TABLES, type_name
 NUMERIC_TYPES = {"int", "bigint", "smallint", "tinyint", "double", "float"}
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Location of a table stored as ``<data_dir>/<table>.parquet``."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str, schema: T.StructType | None = None) -> DataFrame:
-    """A Parquet table, optionally with a declared schema (the scan fails on a mismatch)."""
+    """A table by name, optionally checked against a declared schema.
+
+    ``data_dir`` is a folder holding ``<table>.parquet``, or ``catalog:<database>`` for
+    tables of the session catalog (``catalog:`` alone names the current database and
+    temporary views).  A declared schema is applied by the Parquet scan, and a catalog
+    table must have exactly its columns and types.
+    """
+    if data_dir.startswith(CATALOG_PREFIX):
+        database = data_dir[len(CATALOG_PREFIX):]
+        df = spark.table(f"{database}.{table}" if database else table)
+        if schema is not None:
+            if [(f.name, f.dataType) for f in df.schema.fields] != [(f.name, f.dataType) for f in schema.fields]:
+                raise ValueError(f"table {table} does not have the declared schema")
+        return df
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

@@ -127,3 +127,13 @@ def test_scalar_helpers(spark):
     ).collect()
     assert [(r.i, r.d, r.l) for r in got] == [("12", "Welsh", "Like Native"), ("12.05", "English", None), (None, "Welsh", None)]
     assert [r.y for r in got] == ["Unknown", "Yes", "Unknown"]
+
+
+def test_jobs_read_catalog_tables(spark, sf0001):
+    from cohortsync.plans import merging
+    from cohortsync.sources.forms import read_table
+    from tests.oracle import rows_of as rows
+
+    for name in ("tbl_subject", "staged_subjects"):
+        read_table(spark, sf0001, name).createOrReplaceTempView(name)
+    assert rows(merging.batch_master_rows(spark, "catalog:")) == rows(merging.batch_master_rows(spark, sf0001))
