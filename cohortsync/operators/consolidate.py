@@ -86,6 +86,9 @@ def consolidate(
     """
     names = output_names(chain)
     pos = {s.form: i for i, s in enumerate(chain)}
+    # A NULL participant id matches nothing in an equi-join chain, so such rows can never
+    # reach a registry id; dropping them keeps NULL ids from grouping together here.
+    forms = {name: df.where(F.col(key).isNotNull()) for name, df in forms.items()}
     visit_steps = [s for s in chain if s.grain == "visit"]
     part_steps = [s for s in chain if s.grain == "participant"]
 

@@ -256,3 +256,12 @@ def test_full_restore_agrees_with_single_table_restores(spark, sf001):
     assert rows_of(restored["tbl_subject_contacts"]) == rows_of(R.revert_informants(spark, sf001))
     assert restored["tbl_visits"].count() == tables["tbl_visits"].count()
     assert restored["tbl_subject"].count() == tables["tbl_subject"].count()
+
+
+def test_null_participant_ids_never_consolidate(spark):
+    out = run_chain(
+        spark,
+        a1=[{"RID": None, "VISCODE": "y1", "MARISTAT": 1}],
+        roster=[{"RID": None, "REGTRYID": 7}],
+    )
+    assert out == {}
