@@ -72,3 +72,9 @@ def test_streams_equal_whole_table_results(spark, sf001, job):
 
 def test_diff_baseline_matches_reference_sql(spark, sf001):
     assert_matches(R.diff_baseline(spark, sf001), sf001, reference_sql("diff_baseline"))
+
+
+def test_whole_job_row_counts_match_reference_sql(spark, sf001):
+    from cohortsync.plans import sync
+
+    assert_matches(sync.sync_exports_to_operational(spark, sf001), sf001, reference_sql("sync_exports_to_operational"))
