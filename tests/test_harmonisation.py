@@ -84,3 +84,7 @@ def test_harmonised_staging_matches_reference_sql(spark, sf001):
 
 def test_crosswalk_projection_matches_reference_sql(spark, sf001):
     assert_matches(H.crosswalk_projection(spark, sf001), sf001, reference_sql("crosswalk_projection"))
+
+
+def test_derived_rules_match_reference_sql(spark, sf001):
+    assert_matches(H.derive_columns_rules(spark, sf001), sf001, reference_sql("derive_columns_rules"))
