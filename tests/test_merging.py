@@ -78,3 +78,10 @@ def test_whole_job_row_counts_match_reference_sql(spark, sf001):
     from cohortsync.plans import sync
 
     assert_matches(sync.sync_exports_to_operational(spark, sf001), sf001, reference_sql("sync_exports_to_operational"))
+
+
+def test_snapshot_matches_reference_sql_at_a_fixed_time(spark, sf001):
+    import datetime as dt
+
+    got = M.snapshot_before_merge(spark, sf001, archived_at=dt.datetime(2020, 1, 1))
+    assert_matches(got, sf001, reference_sql("snapshot_at_fixed_time"))
