@@ -8,6 +8,7 @@ from cohortsync.functions.scalar import (
     blank_to_null,
     date_from_parts,
     decode_codes,
+    decode_by_selector,
     decode_or_text,
     first_token,
     in_codes,
@@ -16,6 +17,7 @@ from cohortsync.functions.scalar import (
     level,
     map_literal,
     parse_date,
+    pick_by_selector,
     prefer_new,
     sentinel_null,
     singleton_array,
@@ -35,6 +37,7 @@ __all__ = [
     "blank_to_null",
     "date_from_parts",
     "decode_codes",
+    "decode_by_selector",
     "decode_or_text",
     "first_token",
     "in_codes",
@@ -43,6 +46,7 @@ __all__ = [
     "level",
     "map_literal",
     "parse_date",
+    "pick_by_selector",
     "prefer_new",
     "sentinel_null",
     "singleton_array",

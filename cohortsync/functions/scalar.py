@@ -143,6 +143,24 @@ def level(c: Column | str, mapping: Mapping[int, str]) -> Column:
     return F.try_element_at(map_literal(mapping), _col(c).cast("int"))
 
 
+def pick_by_selector(selector: Column | str, branches: Sequence[tuple[Iterable[int], Column | str, Column | None]]) -> Column:
+    """The column the selector's code chooses: the first branch whose codes hold the
+    selector (and whose guard, if any, is true) gives its column; otherwise NULL."""
+    selector = _col(selector)
+    out = None
+    for codes_, column, guard in branches:
+        cond = selector.isin(*list(codes_))
+        if guard is not None:
+            cond = cond & guard
+        out = F.when(cond, _col(column)) if out is None else out.when(cond, _col(column))
+    return out
+
+
+def decode_by_selector(selector: Column | str, branches: Sequence[tuple[Iterable[int], Column | str, Column | None]], mapping: Mapping[int, str]) -> Column:
+    """``pick_by_selector``, then decoded with ``mapping``; an unlisted code gives NULL."""
+    return level(pick_by_selector(selector, branches), mapping)
+
+
 def weighted_score(terms: Sequence[Column | str], weights: Sequence[int], sentinels: Mapping[int, int] | None = None) -> Column:
     """sum(weight * term); NULL if any term is NULL or a guarded term holds its sentinel.
 

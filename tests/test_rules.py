@@ -107,3 +107,20 @@ def test_text_to_int_rejects_junk(spark):
 def test_truncate_code_toward_zero(spark):
     df = spark.createDataFrame([(0.5,), (2.0,), (-1.5,), (None,)], "v double")
     assert [r[0] for r in df.select(S.truncate_code("v")).collect()] == [0, 2, -1, None]
+
+
+def test_selector_functions_match_the_language_rules(spark):
+    from cohortsync.functions import codes
+
+    df = spark.createDataFrame(
+        [(1, "s", "e", 5, 6), (3, "s", "e", 5, 6), (1, None, "e", 5, 6), (7, "s", "e", 5, 6)],
+        "sel int, span string, eng string, spanprs int, engprs int",
+    )
+    second = S.pick_by_selector("sel", [([1], "span", None), ([2, 3], "eng", None)])
+    degree = S.decode_by_selector(
+        "sel",
+        [([1], "spanprs", F.col("span").isNotNull()), ([2, 3], "engprs", None)],
+        codes.LANGUAGE_PROFICIENCY_MAP,
+    )
+    got = [(r.a, r.b) for r in df.select(second.alias("a"), degree.alias("b")).collect()]
+    assert got == [("s", "Good"), ("e", "Very Good"), (None, None), (None, None)]
