@@ -265,3 +265,32 @@ def test_null_participant_ids_never_consolidate(spark):
         roster=[{"RID": None, "REGTRYID": 7}],
     )
     assert out == {}
+
+
+def test_streams_survive_split_late_arrivals_and_restart(spark, sf001, tmp_path):
+    from cohortsync.plans import consolidation
+    from cohortsync.sources.forms import read_form
+    from cohortsync.streaming import incremental
+
+    landing = tmp_path / "landing"
+    for form, table in (("a1", "uds_a1subdemo"), ("a3", "uds_a3xfhs")):
+        rows = read_form(spark, sf001, form)
+        # Later visits land first; each part is its own export file.
+        parts = [rows.where(F.col("ID") % 3 == k) for k in (2, 0, 1)]
+        for i, part in enumerate(parts[:2]):
+            part.coalesce(1).write.parquet(str(tmp_path / f"{table}-{i}"))
+            src = next((tmp_path / f"{table}-{i}").glob("*.parquet"))
+            landing.mkdir(exist_ok=True)
+            src.rename(landing / f"{table}-part{i}.parquet")
+    state_flags, state_latest = str(tmp_path / "flags"), str(tmp_path / "latest")
+    incremental.maintain_family_history_flags(spark, str(landing), state_flags, max_files_per_trigger=1)
+    incremental.maintain_latest_demographics(spark, str(landing), state_latest, max_files_per_trigger=1)
+    for form, table in (("a1", "uds_a1subdemo"), ("a3", "uds_a3xfhs")):
+        rows = read_form(spark, sf001, form)
+        rows.where(F.col("ID") % 3 == 1).coalesce(1).write.parquet(str(tmp_path / f"{table}-2"))
+        src = next((tmp_path / f"{table}-2").glob("*.parquet"))
+        src.rename(landing / f"{table}-part2.parquet")
+    flags = incremental.maintain_family_history_flags(spark, str(landing), state_flags, max_files_per_trigger=1)
+    latest = incremental.maintain_latest_demographics(spark, str(landing), state_latest, max_files_per_trigger=1)
+    assert rows_of(flags) == rows_of(consolidation.family_history_flags(spark, sf001))
+    assert rows_of(latest) == rows_of(consolidation.latest_demographics_visit(spark, sf001))
