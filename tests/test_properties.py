@@ -294,3 +294,16 @@ def test_streams_survive_split_late_arrivals_and_restart(spark, sf001, tmp_path)
     latest = incremental.maintain_latest_demographics(spark, str(landing), state_latest, max_files_per_trigger=1)
     assert rows_of(flags) == rows_of(consolidation.family_history_flags(spark, sf001))
     assert rows_of(latest) == rows_of(consolidation.latest_demographics_visit(spark, sf001))
+
+
+@pytest.mark.parametrize("job", ["harmonise_staging", "consolidated_rows", "latest_demographics_visit", "participants_per_site_approx"])
+def test_every_shuffle_is_fed_by_a_map_side_aggregation(spark, sf0001, job):
+    """A hot participant must not ship all of its rows through a shuffle."""
+    from cohortsync.plans import consolidation, harmonisation
+
+    fn = getattr(consolidation, job, None) or getattr(harmonisation, job)
+    lines = fn(spark, sf0001)._jdf.queryExecution().executedPlan().toString().splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert exchanges
+    for i in exchanges:
+        assert "functions=[partial_" in lines[i + 1], lines[i + 1]
