@@ -11,10 +11,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortsync.llm.text import map_texts
+from cohortsync.llm.text import keep_texts, map_texts
 
 #: Most labelled documents that a model is trained on, taken by a hash of their id.
 TRAINING_ROWS = 20_000
@@ -157,6 +157,12 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return map_texts(docs, summarise, "statistics array<double>", id_col, text_col)
 
 
+def in_sample(id_col: str, rows: int, max_rows: int = TRAINING_ROWS) -> Column:
+    """Whether a document's id is among the about ``max_rows`` of ``rows`` to train on."""
+    share = min(1.0, max_rows / max(rows, 1))
+    return F.pmod(F.xxhash64(F.col(id_col)), F.lit(1_000_000)) < int(share * 1_000_000)
+
+
 def fit_quality(statistics_: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality", max_rows: int = TRAINING_ROWS) -> Trees:
     """Train on the labelled documents, at most about ``max_rows`` of them.
 
@@ -165,8 +171,7 @@ def fit_quality(statistics_: DataFrame, labels: DataFrame, id_col: str = "doc_id
     labelled = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label")
     )
-    share = min(1.0, max_rows / max(labelled.count(), 1))
-    chosen = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = labelled.where(in_sample("id", labelled.count(), max_rows))
     features = statistics_.select(F.col(id_col).alias("id"), "statistics")
     sample = features.join(chosen, "id").select("id", "statistics", "label").toArrow().sort_by([("id", "ascending"), ("label", "ascending")])
     rows = np.array(sample.column("statistics").combine_chunks().flatten(), np.float64).reshape(-1, N_STATISTICS)
@@ -184,3 +189,8 @@ def score_quality(statistics_: DataFrame, model: Trees, id_col: str = "doc_id")
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(rows))], [id_col, "score"])
 
     return statistics_.select(id_col, "statistics").mapInArrow(run, schema)
+
+
+def keep_good_texts(docs: DataFrame, model: Trees, least: float = THRESHOLD, text_col: str = "text") -> DataFrame:
+    """The documents, all columns unchanged, that score at least ``least``."""
+    return keep_texts(docs, lambda texts: model.score(np.stack([statistics(x) for x in texts])) >= least, text_col)

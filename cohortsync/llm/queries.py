@@ -6,11 +6,28 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortsync.llm import decontamination, language_id, near_duplicates, quality_classifier, quality_rules
+from cohortsync.llm import (
+    decontamination,
+    language_id,
+    mixing,
+    near_duplicates,
+    quality_classifier,
+    quality_rules,
+    repeated_passages,
+    token_files,
+    warc,
+)
 from cohortsync.llm.tables import read, stored
+from cohortsync.workspace import run_folder
+
+
+#: Whole units found of a repeated passage of 50 words; its first and last may be cut off.
+PASSAGE_WORDS = 30
 
 
 def fold(id_col: str, folds: int) -> F.Column:
@@ -53,3 +70,42 @@ def check_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document: 3-word shingles, similarity 0.85 or more."""
     return near_duplicates.near_duplicate_groups(read(spark, data_dir, "documents"), shingle=3, min_percent=85)
+
+
+def mix_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate per document at which all languages get the same share of the corpus' tokens."""
+    docs = read(spark, data_dir, "documents")
+    classifier = mixing.fit_domains(docs, "lang")
+    members = mixing.domain_chances(docs.select("doc_id", "text"), classifier).select("row.doc_id", "n_tokens", "chances")
+    members = stored(members, "domain_chances")
+    total = sum(mixing.domain_tokens(members, len(classifier.domains)))
+    rates = mixing.fit_rates(members, [total / len(classifier.domains)] * len(classifier.domains))
+    domains = F.array(*map(F.lit, classifier.domains)).cast("array<string>")
+    return members.select("doc_id", "n_tokens", F.map_from_arrays(domains, "chances").alias("chances"), rates.of(F.col("chances")).alias("rate"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of about 50 words or more that an earlier one holds."""
+    return repeated_passages.remove_repeats(read(spark, data_dir, "documents"), unit="passage", min_words=PASSAGE_WORDS)
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to web archives and read back: size, digest and what it revisits."""
+    pages, path = read(spark, data_dir, "pages"), run_folder(spark, "archives")
+    warc.write_archives(pages, path)
+    kind = pages.schema["page_id"].dataType
+    found = warc.read_archives(spark, path)
+    return found.select(F.col("page").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to"), "url")
+
+
+def tokenizer_json(folder: str | None = None) -> str:
+    """The tokenizer ``word_bpe_49k.json`` of a folder, by default the one TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def write_corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded to token files and read back: place, length and checksum."""
+    path = run_folder(spark, "token_files")
+    token_files.write_token_files(read(spark, data_dir, "documents"), path, tokenizer_json())
+    return token_files.read_token_files(spark, path)
