@@ -2,7 +2,8 @@
 
 Payloads travel in HTTP responses with chunked transfer framing, and long ones are segmented:
 a first record and continuation records that name it. Archives are written and read by Spark's
-text source with the records' own end as line separator, so any store that Spark reaches will do.
+text source, so any store that Spark reaches will do: the end of a record separates lines in
+writing, and the version line that begins one in reading.
 """
 
 from __future__ import annotations
@@ -136,7 +137,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Segmented records are put together by the record they continue, in order of their segment
     numbers. A missing segment, a wrong total length, chunk length or digest fails the job.
     """
-    text = spark.read.option("lineSep", RECORD_END + VERSION).text(path).select(F.col("value").cast("binary").alias("record"))
+    text = spark.read.option("lineSep", VERSION).text(path).where("value <> ''").select(F.col("value").cast("binary").alias("record"))
     segmented = F.instr(F.substring(F.col("record").cast("string"), 1, 4096), "\r\nWARC-Segment-Number:") > 0
     types = [pa.string()] * 5 + [pa.int64(), pa.binary()]
     names = [x.split()[0] for x in RESULT.split(", ")]
