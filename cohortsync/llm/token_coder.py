@@ -20,6 +20,8 @@ TOTAL_BITS, WEIGHT_BITS = 22, 10
 LANES, LANE_IDS = 8192, 128
 REFRESH = 8
 CONTEXTS = 1 << 18
+#: How a context's trust rises with each right prediction; a wrong one sets it to 0.
+RISE = np.array([1, 2, 3, 4, 5, 6, 7, 7])
 HEADER = struct.Struct("<4sIIIII")
 MAGIC = b"TOK1"
 
@@ -59,12 +61,14 @@ class Model:
         self.bonus = [first << TOTAL_BITS, second << TOTAL_BITS]
 
     def update(self, ids: np.ndarray) -> None:
+        told = self.steps % REFRESH == 0 or self.steps < REFRESH
         for k in (0, 1):
             hit = self.guess[k] == ids
-            self.right[k] += np.bincount(self.level[k][hit], minlength=8)
-            self.tries[k] += np.bincount(self.level[k], minlength=8)
+            if told:
+                self.right[k] += np.bincount(self.level[k][hit], minlength=8)
+                self.tries[k] += np.bincount(self.level[k], minlength=8)
             self.next[k][self.context[k]] = ids
-            self.trust[k][self.context[k]] = np.minimum(self.level[k] + 1, 7) * hit
+            self.trust[k][self.context[k]] = RISE[self.level[k]] * hit
         self.before, self.last = self.last, ids
         self.seen.append(ids)
         self.steps += 1
@@ -77,18 +81,19 @@ def settle(low: np.ndarray, width: np.ndarray):
 
     Yields the lanes and their 16-bit words; ``low`` and ``width`` change in place.
     """
-    lanes = np.arange(len(low))
+    lanes, a, b = None, low, width
     while True:
-        a, b = low[lanes], width[lanes]
         fixed = (a ^ (a + b)) < U(1 << 48)
-        narrow = ~fixed & (b < U(1 << 40))
-        going = fixed | narrow
-        if not going.any():
+        going = np.flatnonzero(fixed | (b < U(1 << 40)))
+        if not len(going):
             return
-        lanes, a = lanes[going], a[going]
-        b = np.where(narrow[going], (U(0) - a) & U((1 << 40) - 1), b[going])
+        lanes = going if lanes is None else lanes[going]
+        a, b = a[going], b[going]
+        narrow = np.flatnonzero(~fixed[going])
+        b[narrow] = (U(0) - a[narrow]) & U((1 << 40) - 1)
         yield lanes, (a >> U(48)).astype(np.uint16)
-        low[lanes], width[lanes] = a << U(16), b << U(16)
+        a, b = a << U(16), b << U(16)
+        low[lanes], width[lanes] = a, b
 
 
 def encode_block(ids: np.ndarray, alphabet: int) -> bytes:
@@ -153,25 +158,20 @@ def decode_block(block: bytes) -> np.ndarray:
         model.predict()
         unit = width >> U(TOTAL_BITS + WEIGHT_BITS)
         value = np.minimum((code - low) // unit, U((1 << (TOTAL_BITS + WEIGHT_BITS)) - 1)).astype(np.int64)
-        one, two = model.guess
-        swap = two < one
-        first, second = np.where(swap, two, one), np.where(swap, one, two)
-        gain_first = np.where(swap, model.bonus[1], model.bonus[0])
-        gain_second = model.bonus[0] + model.bonus[1] - gain_first
-        same = one == two
-        gain_first += gain_second * same
-        gain_second = gain_second * ~same
         starts, plain = model.starts, model.plain
-        ids = np.full(lanes, -1, np.int64)
-        rest = value
-        passed = np.zeros(lanes, np.int64)
-        for guess, gain in ((first, gain_first), (second, gain_second)):
-            begin, end = plain * starts[guess], plain * starts[guess + 1] + gain
-            open_ = ids < 0
-            ids = np.where(open_ & (rest >= begin) & (rest < end) & ~(gain == 0), guess, ids)
-            beyond = open_ & (rest >= end)
-            passed += gain * beyond
-            rest = rest - gain * beyond
+        rest, ids = value, np.full(lanes, -1, np.int64)
+        swap = model.guess[1] < model.guess[0]
+        same = model.guess[0] == model.guess[1]
+        both = model.bonus[0] + model.bonus[1]
+        lower = np.where(swap, model.bonus[1], model.bonus[0])
+        for guess, gain in (
+            (np.minimum(*model.guess), np.where(same, both, lower)),
+            (np.maximum(*model.guess), np.where(same, 0, both - lower)),
+        ):
+            past = rest - plain * starts[guess]
+            inside = (past >= 0) & (past < plain * (starts[guess + 1] - starts[guess]) + gain) & (ids < 0)
+            ids[inside] = guess[inside]
+            rest = rest - gain * (past >= gain)
         other = np.flatnonzero(ids < 0)
         ids[other] = np.searchsorted(starts, (rest[other] // plain[other]).astype(np.uint32), side="right") - 1
         start, size = plain * starts[ids], plain * (starts[ids + 1] - starts[ids])

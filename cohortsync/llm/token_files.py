@@ -8,6 +8,8 @@ protocol, so a lost executor leaves no partial file behind.
 from __future__ import annotations
 
 import functools
+import itertools
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -24,18 +26,23 @@ BLOCK_IDS = 2_000_000
 END_ID = 1
 
 
+#: A comma or full stop alone after a letter is a token of its own; apart, it makes fewer words.
+TAIL = re.compile(rb"(?<=[a-z])([,.])(?=[\x20\x09-\x0D])")
+
+
 class WordTokens:
     """Token ids of texts, word by word, remembering the words met lately.
 
-    Only for tokenizers that drop white space and never join characters across it, where a
-    text's ids are those of its words in turn.
+    Only for tokenizers that lower-case, drop white space, and join no characters across it nor
+    letters with punctuation: there a text's ids are those of its words in turn. ``mark`` is a special token of the vocabulary.
     """
 
-    def __init__(self, tokenizer_json: str, limit: int = 500_000):
+    def __init__(self, tokenizer_json: str, mark: str = "<|startoftext|>", limit: int = 1_500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.alphabet = self.tokenizer.get_vocab_size()
+        self.mark, self.mark_id = mark, self.tokenizer.token_to_id(mark)
         self.limit = limit
         self.clear()
 
@@ -45,27 +52,38 @@ class WordTokens:
         self.ids = np.zeros(0, np.int64)
 
     def learn(self, words: list[bytes]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)]
-        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words)), strict=True))
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        """Encode new words in one go, told apart by a special token between them."""
+        plain = [w for w in words if b"<|" not in w]
+        joined = f" {self.mark} ".join(w.decode("utf-8", "replace") for w in plain)
+        ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, np.int64)
+        ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids))
+        sizes = np.diff(ends, prepend=-1) - 1 if plain else np.zeros(0, np.int64)
+        found = [ids[ids != self.mark_id]]
+        for word in (w for w in words if b"<|" in w):
+            plain.append(word)
+            found.append(np.array(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, np.int64))
+            sizes = np.append(sizes, len(found[-1]))
+        self.number.update(zip(plain, range(len(self.number), len(self.number) + len(plain)), strict=True))
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.int64, sizes.sum())])
+        self.ids = np.concatenate([self.ids, *found])
 
     def encode(self, texts: list[bytes | None]) -> list[np.ndarray]:
         """The ids of each text; a NULL text has none."""
-        words = [(x or b"").split() for x in texts]
+        words = [TAIL.sub(rb" \1", (x or b"").lower()).split() for x in texts]
+        counts = np.fromiter(map(len, words), np.int64, len(words))
+        flat = list(itertools.chain.from_iterable(words))
         if len(self.number) > self.limit:
             self.clear()
-        new = list(dict.fromkeys(w for x in words for w in x if w not in self.number))
-        if new:
-            self.learn(new)
-        out = []
-        for text in words:
-            at = np.fromiter(map(self.number.__getitem__, text), np.int64, len(text))
-            starts, sizes = self.starts[at], self.starts[at + 1] - self.starts[at]
-            place = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-            out.append(self.ids[place])
-        return out
+        at = np.fromiter(map(self.number.get, flat, itertools.repeat(-1)), np.int64, len(flat))
+        new = np.flatnonzero(at < 0)
+        if len(new):
+            missing = [flat[i] for i in new.tolist()]
+            self.learn(list(dict.fromkeys(missing)))
+            at[new] = np.fromiter(map(self.number.__getitem__, missing), np.int64, len(missing))
+        starts, sizes = self.starts[at], self.starts[at + 1] - self.starts[at]
+        ends = np.cumsum(sizes)
+        ids = self.ids[np.arange(sizes.sum()) + np.repeat(starts - ends + sizes, sizes)]
+        return np.split(ids, np.append(0, ends)[np.cumsum(counts)[:-1]]) if texts else []
 
 
 @functools.cache
