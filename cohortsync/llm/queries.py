@@ -26,8 +26,8 @@ from cohortsync.llm.tables import read, stored
 from cohortsync.workspace import run_folder
 
 
-#: Whole units found of a repeated passage of 50 words; its first and last may be cut off.
-PASSAGE_WORDS = 30
+#: Words in whole units that a repeated passage of 50 words leaves, its cut ends aside.
+PASSAGE_WORDS = 25
 
 
 def fold(id_col: str, folds: int) -> F.Column:

@@ -19,10 +19,16 @@ from pyspark.sql import functions as F
 from cohortsync.llm.tables import stored
 from cohortsync.llm.text import WordHashes, mix
 
-WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+BLANK = np.isin(np.arange(256), (9, 10, 11, 12, 13, 32))
 CUTS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n[\x20\x09-\x0D]*\n")}
 #: A passage unit begins where a word pair's hash is the least among this many on either side.
-REACH = 2
+REACH = 3
+
+
+def word_spans(text: bytes) -> np.ndarray:
+    """Byte ranges of the words of a text."""
+    blank = np.concatenate([[True], BLANK[np.frombuffer(text, np.uint8)], [True]])
+    return np.flatnonzero(blank[1:] != blank[:-1]).reshape(-1, 2)
 
 
 def unit_starts(text: bytes, ends: np.ndarray, words: np.ndarray, unit: str) -> np.ndarray:
@@ -51,7 +57,7 @@ def cut_units(docs: DataFrame, unit: str, id_col: str, text_col: str) -> DataFra
             owners, tables = [], []
             for i in range(batch.num_rows):
                 text = batch.column(1)[i].as_py() or b""
-                spans = np.array([m.span() for m in WORD.finditer(text)], np.int64).reshape(-1, 2)
+                spans = word_spans(text)
                 if not len(spans):
                     continue
                 words = hashes.of(text.lower().split())
