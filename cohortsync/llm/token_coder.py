@@ -19,9 +19,9 @@ U = np.uint64
 TOTAL_BITS, WEIGHT_BITS = 22, 10
 LANES, LANE_IDS = 8192, 128
 REFRESH = 8
-CONTEXTS = 1 << 18
+CONTEXTS = 1 << 17
 #: How a context's trust rises with each right prediction; a wrong one sets it to 0.
-RISE = np.array([1, 2, 3, 4, 5, 6, 7, 7])
+RISE = np.array([1, 2, 3, 4, 5, 6, 7, 7], np.int8)
 HEADER = struct.Struct("<4sIIIII")
 MAGIC = b"TOK1"
 
@@ -32,8 +32,8 @@ class Model:
     def __init__(self, lanes: int, alphabet: int):
         self.alphabet = alphabet
         self.counts = np.ones(alphabet, np.int64)
-        self.next = [np.zeros(alphabet, np.int64), np.zeros(CONTEXTS, np.int64)]
-        self.trust = [np.zeros(alphabet, np.int64), np.zeros(CONTEXTS, np.int64)]
+        self.next = [np.zeros(alphabet, np.int32), np.zeros(CONTEXTS, np.int32)]
+        self.trust = [np.zeros(alphabet, np.int8), np.zeros(CONTEXTS, np.int8)]
         self.right = np.ones((2, 8), np.int64)
         self.tries = np.full((2, 8), 8, np.int64)
         self.last = np.zeros(lanes, np.int64)
@@ -173,7 +173,9 @@ def decode_block(block: bytes) -> np.ndarray:
             ids[inside] = guess[inside]
             rest = rest - gain * (past >= gain)
         other = np.flatnonzero(ids < 0)
-        ids[other] = np.searchsorted(starts, (rest[other] // plain[other]).astype(np.uint32), side="right") - 1
+        wanted = (rest[other] / plain[other]).astype(np.uint32)
+        order = np.argsort(wanted)
+        ids[other[order]] = np.searchsorted(starts, wanted[order], side="right") - 1
         start, size = plain * starts[ids], plain * (starts[ids + 1] - starts[ids])
         for guess, bonus in zip(model.guess, model.bonus, strict=True):
             start += bonus * (guess < ids)
