@@ -44,13 +44,15 @@ def unit_starts(text: bytes, ends: np.ndarray, words: np.ndarray, unit: str) ->
 
 
 def cut_units(docs: DataFrame, unit: str, id_col: str, text_col: str) -> DataFrame:
-    """One row per unit of every whole text: digest, document, order, byte range and words.
+    """One row per unit of every whole text: digest, document, byte range and words.
+
+    A range ends where the next unit begins, so neighbours touch.
 
     Digests ignore the case of A-Z and the kind and amount of white space.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     hashes = WordHashes()
-    names = ["digest", "id", "place", "first", "last", "words"]
+    names = ["digest", "id", "first", "last", "words"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,15 +68,16 @@ def cut_units(docs: DataFrame, unit: str, id_col: str, text_col: str) -> DataFra
                 within = (np.arange(len(words)) - np.repeat(starts, sizes)).astype(np.uint64)
                 digests = mix(np.add.reduceat(mix(words + within * np.uint64(0x9E3779B97F4A7C15)), starts) + sizes.astype(np.uint64))
                 owners.append(np.full(len(starts), i))
-                tables.append(np.stack([digests.view(np.int64), np.arange(len(starts)), spans[starts, 0], spans[starts + sizes - 1, 1], sizes], 1))
+                first = spans[starts, 0]
+                tables.append(np.stack([digests.view(np.int64), first, np.append(first[1:], len(text)), sizes], 1))
             if tables:
                 table = np.concatenate(tables)
                 owner = batch.column(0).take(pa.array(np.concatenate(owners)))
-                whole = [pa.array(table[:, k].astype(np.int32)) for k in range(1, 5)]
+                whole = [pa.array(table[:, k].astype(np.int32)) for k in range(1, 4)]
                 yield pa.RecordBatch.from_arrays([pa.array(table[:, 0]), owner, *whole], names)
 
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInArrow(run, f"digest long, id {kind}, place int, first int, last int, words int")
+    return rows.mapInArrow(run, f"digest long, id {kind}, first int, last int, words int")
 
 
 def repeated_spans(docs: DataFrame, unit: str = "line", min_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -83,9 +86,9 @@ def repeated_spans(docs: DataFrame, unit: str = "line", min_words: int = 5, id_c
     Neighbouring repeated units form one span; spans of fewer than ``min_words`` words stay.
     """
     units = stored(cut_units(docs, unit, id_col, text_col), "text_units")
-    earliest = units.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("id", "place")).alias("kept")).where("n > 1")
-    later = units.join(earliest.select("digest", "kept"), "digest").where(F.struct("id", "place") > F.col("kept"))
-    rows = later.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("place", "first", "last", "words", F.col("kept.id").alias("source")))).alias("units"))
+    earliest = units.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("id", "first")).alias("kept")).where("n > 1")
+    later = units.join(earliest.select("digest", "kept"), "digest").where(F.struct("id", "first") > F.col("kept"))
+    rows = later.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("first", "last", "words", F.col("kept.id").alias("source")))).alias("units"))
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,14 +96,12 @@ def repeated_spans(docs: DataFrame, unit: str = "line", min_words: int = 5, id_c
             ids, found = [], []
             for name, units_ in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 spans: list[dict] = []
-                place = None
                 for x in units_:
-                    if place is not None and x["place"] == place + 1:
+                    if spans and x["first"] == spans[-1]["last"]:
                         spans[-1]["last"] = x["last"]
                         spans[-1]["words"] += x["words"]
                     else:
-                        spans.append({k: x[k] for k in ("first", "last", "words", "source")})
-                    place = x["place"]
+                        spans.append(x)
                 if spans := [x for x in spans if x["words"] >= min_words]:
                     ids.append(name)
                     found.append(spans)

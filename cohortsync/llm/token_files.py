@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cohortsync.llm.token_coder import decode_block, encode_block
 
 #: Ids gathered before a block is closed; a longer document makes a longer block.
-BLOCK_IDS = 2_000_000
+BLOCK_IDS = 1_000_000
 END_ID = 1
 
 
@@ -37,7 +37,7 @@ class WordTokens:
     letters with punctuation: there a text's ids are those of its words in turn. ``mark`` is a special token of the vocabulary.
     """
 
-    def __init__(self, tokenizer_json: str, mark: str = "<|startoftext|>", limit: int = 1_500_000):
+    def __init__(self, tokenizer_json: str, mark: str = "<|startoftext|>", limit: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
