@@ -199,7 +199,7 @@ def prefer_new(new: Column | str, old: Column | str) -> Column:
 def text_to_int(c: Column | str, strict: bool = True) -> Column:
     """Decimal integer text to int; NULL and '' give NULL; other text fails (strict) or is NULL."""
     c = _col(c)
-    ok = c.rlike(r"^[+-]?[0-9]+$")
+    ok = c.rlike(r"^[+-]?[0-9]+\z")
     if strict:
         return (
             F.when(c.isNull() | (c == F.lit("")), F.lit(None).cast("int"))
@@ -251,13 +251,13 @@ def parse_date(c: Column | str, strict: bool = True) -> Column:
     mode and gives NULL in lenient mode.
     """
     c = _col(c)
-    iso = F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
+    iso = F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(c, "yyyy-MM-dd"))
     stamp = F.when(
-        c.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
+        c.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"),
         F.to_date(F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss"))),
     )
-    long_year = F.when(c.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.try_to_date(c, "M/d/yyyy"))
-    short = r"^(\d{1,2})/(\d{1,2})/(\d{2})$"
+    long_year = F.when(c.rlike(r"^\d{1,2}/\d{1,2}/\d{4}\z"), F.try_to_date(c, "M/d/yyyy"))
+    short = r"^(\d{1,2})/(\d{1,2})/(\d{2})\z"
     short_year = F.when(
         c.rlike(short),
         F.try_to_date(

@@ -158,10 +158,9 @@ def contract_check(df: DataFrame, schema: T.StructType) -> DataFrame:
     status is 'missing' (layout only), 'unexpected' (frame only), 'type' (types differ) or
     'ok'.  Counting is one aggregation pass; the check reports and never fails.
     """
-    spark = df.sparkSession
     present = {f.name: f.dataType for f in df.schema.fields}
     layout = {f.name: f.dataType for f in schema.fields}
-    counts = overlong_counts(df, schema)
+    counts = overlong_counts(df, T.StructType([*schema.fields, *(f for f in df.schema.fields if f.name not in layout)]))
     agg = df.agg(*[c.cast("bigint").alias(f"__c{i}") for i, c in enumerate(counts.values())]) if counts else None
     names = list(counts)
     structs = []
@@ -169,10 +168,10 @@ def contract_check(df: DataFrame, schema: T.StructType) -> DataFrame:
         if name not in present:
             status, n = "missing", F.lit(None).cast("bigint")
         elif name not in layout:
-            status, n = "unexpected", F.lit(None).cast("bigint")
+            status, n = "unexpected", F.col(f"__c{names.index(name)}")
         else:
             status = "ok" if type_name(present[name]) == type_name(layout[name]) else "type"
             n = F.col(f"__c{names.index(name)}")
         structs.append(F.struct(F.lit(name).alias("column_name"), F.lit(status).alias("status"), n.alias("n_too_long")))
-    base = agg if agg is not None else spark.range(1)
+    base = agg if agg is not None else df.sparkSession.range(1)
     return base.select(F.inline(F.array(*structs)))

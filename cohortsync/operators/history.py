@@ -153,9 +153,12 @@ VISIT_RESTORE_EXTENDED = {
 }
 
 
-def version_rows_of(history: DataFrame, version: int) -> DataFrame:
-    """History rows of one run; with history partitioned by run id this prunes the scan."""
-    return history.where(F.col("migration_id") == F.lit(int(version)))
+def version_rows_of(history: DataFrame, version: int | None) -> DataFrame:
+    """History rows of one run; with history partitioned by run id this prunes the scan.
+
+    No run (None, as for an empty history) has no rows.
+    """
+    return history.where(F.col("migration_id") == F.lit(version).cast("int"))
 
 
 def chosen_images(master: DataFrame, archived: DataFrame, restore: Mapping[str, str], by_year: bool = False) -> DataFrame:

@@ -145,7 +145,7 @@ def resolve_keys(df: DataFrame, master: DataFrame, business_key: str = "adrc_lon
 def semi_join(df: DataFrame, other: DataFrame, left_key: str, right_key: str | None = None) -> DataFrame:
     """Rows of ``df`` whose key appears in ``other``, once each (``IN (subquery)``)."""
     right_key = right_key or left_key
-    keys = other.select(F.col(right_key).alias("__k"))
+    keys = other.select(F.col(right_key).alias("__k")).distinct()
     return df.join(keys, df[left_key] == keys["__k"], "left_semi")
 
 
@@ -156,7 +156,7 @@ def anti_join(df: DataFrame, other: DataFrame, left_key: str, right_key: str | N
     empty the result).
     """
     right_key = right_key or left_key
-    keys = other.select(F.col(right_key).alias("__k")).where(F.col("__k").isNotNull())
+    keys = other.select(F.col(right_key).alias("__k")).where(F.col("__k").isNotNull()).distinct()
     return df.join(keys, df[left_key] == keys["__k"], "left_anti")
 
 
@@ -246,8 +246,10 @@ def all_whole(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def append_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
-    """Bag union by name; columns the new rows lack take NULL."""
-    return table.unionByName(rows.select(*[c for c in rows.columns if c in table.columns]), allowMissingColumns=True).select(*table.columns)
+    """Bag union by name; columns the new rows lack take NULL, and unknown ones are an error."""
+    if unknown := [c for c in rows.columns if c not in table.columns]:
+        raise ValueError(f"the table lacks the columns {', '.join(unknown)}")
+    return table.unionByName(rows, allowMissingColumns=True)
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -348,26 +349,30 @@ MANIFEST_SCHEMA = "migration_id int, archived_at string"
 MARKER_SCHEMA = "migration_id int, attempt string"
 
 
-def _manifest(spark: SparkSession, target: str) -> dict | None:
+def _read_marker(spark: SparkSession, path: str, schema: str) -> dict | None:
+    """A marker's record; None if it is absent or its writer stopped before it was done."""
     try:
-        row = spark.read.schema(MANIFEST_SCHEMA).json(f"{target}/_manifest").first()
-    except Exception:
+        row = spark.read.schema(schema).json(path).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return None if row is None else row.asDict()
 
 
+def _manifest(spark: SparkSession, target: str) -> dict | None:
+    return _read_marker(spark, f"{target}/_manifest", MANIFEST_SCHEMA)
+
+
 def committed_folder(spark: SparkSession, target: str) -> str | None:
     """The folder holding a committed merge's outputs, or None if nothing committed."""
-    try:
-        row = spark.read.schema(MARKER_SCHEMA).json(f"{target}/{COMMIT_MARKER}").first()
-    except Exception:
-        return None
-    return None if row is None else f"{target}/{row.attempt}"
+    marker = _read_marker(spark, f"{target}/{COMMIT_MARKER}", MARKER_SCHEMA)
+    return None if marker is None else f"{target}/{marker['attempt']}"
 
 
 def _write_json(spark: SparkSession, record: dict, path: str) -> None:
-    """A one-record JSON marker; fails rather than replace an existing one."""
-    spark.createDataFrame([record]).coalesce(1).write.mode("errorifexists").json(path)
+    """A one-record JSON marker, added beside what a stopped writer may have left there."""
+    spark.createDataFrame([record]).coalesce(1).write.mode("append").json(path)
 
 
 def write_migration(spark: SparkSession, tables: Mapping[str, DataFrame], staged: DataFrame, history: DataFrame, target: str, archived_at=None) -> DataFrame:

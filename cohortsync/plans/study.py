@@ -23,6 +23,10 @@ DEATH_RECORD_CROSSWALK_PATH = os.path.join(_HERE, "study_crosswalk_with_death.cs
 # Family-history etiology codes that count as a positive history.
 FAMILY_HISTORY_CODES = (1, 2, 3, 5, 6, 11)
 
+# Forms that a study may not collect; every other export has to be there.
+OPTIONAL_FORMS = {"a4a", "a2", "registry", "b4", "enroll", "path", "lhq"}
+ABSENT = {"PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"}
+
 KEY = "RID"
 VISIT = "VISCODE"
 ROW_ID = "ID"
@@ -66,8 +70,9 @@ def chain_for(crosswalk: Sequence[CrosswalkRow], order: Sequence[tuple[str, str,
 
 
 def read_forms(spark: SparkSession, data_dir: str, forms: Sequence[str], supplied: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """Cleaned exports of the given forms; a form with no export counts as having no rows.
+    """Cleaned exports of the given forms; an optional form with no export has no rows.
 
+    A missing export of any other form, or an export that lacks a column, fails the job.
     ``supplied`` overrides the export of a form with a frame of the same columns.
     """
     out = {}
@@ -77,7 +82,9 @@ def read_forms(spark: SparkSession, data_dir: str, forms: Sequence[str], supplie
             continue
         try:
             df = read_form(spark, data_dir, form)
-        except AnalysisException:
+        except AnalysisException as error:
+            if form not in OPTIONAL_FORMS or error.getCondition() not in ABSENT:
+                raise
             df = spark.createDataFrame([], FORM_SCHEMAS[form])
         out[form] = clean_sentinels(df)
     return out

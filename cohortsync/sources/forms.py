@@ -13,6 +13,14 @@ NUMERIC_TYPES = {"int", "bigint", "smallint", "tinyint", "double", "float"}
 
 
 CATALOG_PREFIX = "catalog:"
+CSV_PREFIX = "csv:"
+
+
+def require_columns(df: DataFrame, schema: T.StructType, source: str) -> None:
+    """Fail, naming them, when declared columns are missing."""
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"{source} lacks the columns {', '.join(missing)}")
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -25,8 +33,9 @@ def read_table(spark: SparkSession, data_dir: str, table: str, schema: T.StructT
 
     ``data_dir`` is a folder holding ``<table>.parquet``, or ``catalog:<database>`` for
     tables of the session catalog (``catalog:`` alone names the current database and
-    temporary views).  A declared schema is applied by the Parquet scan, and a catalog
-    table must have exactly its columns and types.
+    temporary views).  A declared schema is applied by the Parquet scan after a check
+    that the table has all its columns, and a catalog table must have exactly its columns
+    and types.
     """
     if data_dir.startswith(CATALOG_PREFIX):
         database = data_dir[len(CATALOG_PREFIX):]
@@ -35,14 +44,21 @@ def read_table(spark: SparkSession, data_dir: str, table: str, schema: T.StructT
             if [(f.name, f.dataType) for f in df.schema.fields] != [(f.name, f.dataType) for f in schema.fields]:
                 raise ValueError(f"table {table} does not have the declared schema")
         return df
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, table))
+    path = table_path(data_dir, table)
+    if schema is None:
+        return spark.read.parquet(path)
+    require_columns(spark.read.parquet(path), schema, f"table {table}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_form(spark: SparkSession, data_dir: str, form: str, table: str | None = None) -> DataFrame:
-    """A raw form export read with its declared schema, not an inferred one."""
+    """A raw form export read with its declared schema, not an inferred one.
+
+    ``csv:<folder>`` as ``data_dir`` reads the headed file ``<folder>/<table>.csv``.
+    """
+    if data_dir.startswith(CSV_PREFIX):
+        folder = data_dir[len(CSV_PREFIX):].rstrip("/")
+        return read_form_csv(spark, f"{folder}/{table or FORM_TABLES[form]}.csv", form, multi_line=True)
     return read_table(spark, data_dir, table or FORM_TABLES[form], FORM_SCHEMAS[form])
 
 
@@ -51,6 +67,8 @@ def read_form_csv(spark: SparkSession, path: str, form: str, multi_line: bool =
 
     Reading text first means a sentinel such as 'NA' in an integer column becomes NULL
     instead of failing the cast; any other non-numeric text fails the job (ANSI cast).
+    Columns are found by their header names: their order is free, others are ignored, and
+    a missing one fails the job.
     """
     schema = FORM_SCHEMAS[form]
     raw = (
@@ -58,8 +76,9 @@ def read_form_csv(spark: SparkSession, path: str, form: str, multi_line: bool =
         .option("escape", '"')
         .option("multiLine", multi_line)
         .option("mode", "FAILFAST")
-        .csv(path, schema=T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
+        .csv(path)
     )
+    require_columns(raw, schema, f"export {path}")
     return raw.select(
         *[sentinel_null(F.col(f.name), "string").cast(f.dataType).alias(f.name) for f in schema.fields]
     )

@@ -37,11 +37,11 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def read_export_stream(spark: SparkSession, landing: str, form: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of one form's export files (``<table>*.parquet``) landing in a folder."""
-    reader = spark.readStream.schema(FORM_SCHEMAS[form]).option("pathGlobFilter", f"{FORM_TABLES[form]}*.parquet")
+    """A stream of one form's exports (``<table>*.parquet``, files or folders) landing in a folder."""
+    reader = spark.readStream.schema(FORM_SCHEMAS[form])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return clean_sentinels(reader.parquet(landing))
+    return clean_sentinels(reader.parquet(f"{landing}/{FORM_TABLES[form]}*.parquet"))
 
 
 def _log_writer(log_path: str):
@@ -125,10 +125,10 @@ def maintain_latest_demographics(spark: SparkSession, landing: str, state_dir: s
     maximum of (visit ordinal, row id).
     """
     use_rocksdb_state(spark)
-    reader = spark.readStream.schema(FORM_SCHEMAS["a1"]).option("pathGlobFilter", f"{FORM_TABLES['a1']}*.parquet")
+    reader = spark.readStream.schema(FORM_SCHEMAS["a1"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.parquet(landing)
+    rows = reader.parquet(f"{landing}/{FORM_TABLES['a1']}*.parquet")
     cols = rows.columns
     run_to_log(latest_updates(rows), f"{state_dir}/log", f"{state_dir}/checkpoint", "latest_demographics")
     cur = current_rows(spark, f"{state_dir}/log", KEY, ["__row"])

@@ -93,7 +93,7 @@ def test_contract_check_reports_status(spark):
     layout = struct([("a", "string"), ("b", "int"), ("naccid", "string")])
     df = spark.createDataFrame([("x" * 300, "1", "y" * 16)], "a string, b string, naccid string").withColumn("extra", F.lit(1))
     got = {r.column_name: (r.status, r.n_too_long) for r in contract_check(df, layout).collect()}
-    assert got == {"a": ("ok", 1), "b": ("type", 0), "naccid": ("ok", 1), "extra": ("unexpected", None)}
+    assert got == {"a": ("ok", 1), "b": ("type", 0), "naccid": ("ok", 1), "extra": ("unexpected", 0)}
 
 
 def test_form_csv_reader_nulls_sentinels_then_types(spark, tmp_path):
