@@ -24,7 +24,7 @@ FOLD = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
 )
 WINDOW = 13
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 400_000
 #: Free positions between two documents; more than any window or span, so that no match crosses over.
 GAP = 128
 #: Words of benchmark text sent to the executors at once.
@@ -79,6 +79,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                 ids.append(batch.column(0)[begun:])
         if texts:
             yield shard(ids, texts)
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col(id_col), F.col(text_col).cast("binary").alias("text")).mapInArrow(run, SHARD)
 

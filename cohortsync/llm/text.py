@@ -22,7 +22,7 @@ MIX_B = np.uint64(0x94D049BB133111EB)
 class WordHashes(dict):
     """64-bit hash of each word, remembered for frequent words within a size limit."""
 
-    def __init__(self, limit: int = 400_000):
+    def __init__(self, limit: int = 120_000):
         super().__init__()
         self.limit = limit
 
@@ -74,6 +74,7 @@ def map_texts(
             if batch.num_rows:
                 columns = summarise(batch.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)], schema.names)
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col(id_col), F.col(text_col).cast("binary").alias("text")).mapInArrow(run, schema)
 

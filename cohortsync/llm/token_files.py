@@ -37,7 +37,7 @@ class WordTokens:
     letters with punctuation: there a text's ids are those of its words in turn. ``mark`` is a special token of the vocabulary.
     """
 
-    def __init__(self, tokenizer_json: str, mark: str = "<|startoftext|>", limit: int = 600_000):
+    def __init__(self, tokenizer_json: str, mark: str = "<|startoftext|>", limit: int = 400_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
