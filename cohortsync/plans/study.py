@@ -8,7 +8,6 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortsync.operators.consolidate import FormStep
@@ -23,9 +22,8 @@ DEATH_RECORD_CROSSWALK_PATH = os.path.join(_HERE, "study_crosswalk_with_death.cs
 # Family-history etiology codes that count as a positive history.
 FAMILY_HISTORY_CODES = (1, 2, 3, 5, 6, 11)
 
-# Forms that a study may not collect; every other export has to be there.
-OPTIONAL_FORMS = {"a4a", "a2", "registry", "b4", "enroll", "path", "lhq"}
-ABSENT = {"PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"}
+# Exports that a run needs; the other forms are read only when a caller names them.
+CORE_FORMS = ("a1", "c1", "a5", "a3", "roster")
 
 KEY = "RID"
 VISIT = "VISCODE"
@@ -69,22 +67,25 @@ def chain_for(crosswalk: Sequence[CrosswalkRow], order: Sequence[tuple[str, str,
     return steps
 
 
-def read_forms(spark: SparkSession, data_dir: str, forms: Sequence[str], supplied: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """Cleaned exports of the given forms; an optional form with no export has no rows.
+def read_forms(
+    spark: SparkSession,
+    data_dir: str,
+    forms: Sequence[str],
+    supplied: dict[str, DataFrame] | None = None,
+    exports: Sequence[str] = CORE_FORMS,
+) -> dict[str, DataFrame]:
+    """Cleaned exports of the given forms; forms not named in ``exports`` have no rows.
 
-    A missing export of any other form, or an export that lacks a column, fails the job.
-    ``supplied`` overrides the export of a form with a frame of the same columns.
+    A missing export that is named, or one that lacks a column, fails the job. ``supplied``
+    overrides the export of a form with a frame of the same columns.
     """
     out = {}
     for form in forms:
         if supplied and form in supplied:
-            out[form] = clean_sentinels(supplied[form])
-            continue
-        try:
+            df = supplied[form]
+        elif form in exports:
             df = read_form(spark, data_dir, form)
-        except AnalysisException as error:
-            if form not in OPTIONAL_FORMS or error.getCondition() not in ABSENT:
-                raise
+        else:
             df = spark.createDataFrame([], FORM_SCHEMAS[form])
         out[form] = clean_sentinels(df)
     return out

@@ -16,7 +16,7 @@ from cohortsync.sources.schemas import FORM_SCHEMAS, FORM_TABLES
 from cohortsync.streaming.incremental import maintain_latest_demographics
 
 
-def test_required_export_must_exist_and_optional_may_not(spark, tmp_path):
+def test_named_export_must_exist_and_others_have_no_rows(spark, tmp_path):
     assert read_forms(spark, str(tmp_path), ["b4"])["b4"].count() == 0
     with pytest.raises(AnalysisException):
         read_forms(spark, str(tmp_path), ["a3"])
