@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortsync.llm.text import WordHashes
+from cohortsync.llm.text import WordHashes, tidy
 
 #: Lower-cases A-Z and turns every other ASCII character that is no digit or letter into a blank.
 FOLD = bytes(
@@ -79,9 +79,8 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                 ids.append(batch.column(0)[begun:])
         if texts:
             yield shard(ids, texts)
-        pa.default_memory_pool().release_unused()
 
-    return docs.select(F.col(id_col), F.col(text_col).cast("binary").alias("text")).mapInArrow(run, SHARD)
+    return docs.select(F.col(id_col), F.col(text_col).cast("binary").alias("text")).mapInArrow(tidy(run), SHARD)
 
 
 class Postings:
@@ -171,7 +170,7 @@ def search_block(
             for i in range(batch.num_rows):
                 yield pa.RecordBatch.from_pylist([search(batch.slice(i, 1).to_pylist()[0])], batch.schema)
 
-    return index.mapInArrow(run, SHARD)
+    return index.mapInArrow(tidy(run), SHARD)
 
 
 def item_blocks(items: DataFrame, id_col: str, text_col: str, block_words: int) -> Iterator[tuple[list[str | None], list[np.ndarray]]]:
@@ -249,4 +248,4 @@ def find_contamination(
             for i in range(batch.num_rows):
                 yield finish(batch.slice(i, 1).to_pylist()[0])
 
-    return index.select("ids", "sizes", "hits", "found_doc", "found_item", "near").mapInArrow(run, schema)
+    return index.select("ids", "sizes", "hits", "found_doc", "found_item", "near").mapInArrow(tidy(run), schema)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortsync.llm.tables import stored
-from cohortsync.llm.text import MIX_A, WordHashes, map_texts, mix, shingle_hashes
+from cohortsync.llm.text import MIX_A, WordHashes, map_texts, mix, shingle_hashes, tidy
 
 SLOTS = 64
 BAND_ROWS = 4
@@ -156,7 +156,7 @@ def verified_links(docs: DataFrame, members: DataFrame, representatives: DataFra
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types, strict=True)], names)
 
     dealt = texts.select("rep", "text", "buckets", "digest").mapInArrow(
-        deal, f"key long, low int, high int, side int, rep {kind}, elements binary"
+        tidy(deal), f"key long, low int, high int, side int, rep {kind}, elements binary"
     )
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,7 +183,7 @@ def verified_links(docs: DataFrame, members: DataFrame, representatives: DataFra
             yield pa.RecordBatch.from_arrays([pa.array(x, kind_) for x in zip(*found)], ["a", "b"])
 
     ordered = dealt.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-    return ordered.mapInArrow(compare, f"a {kind}, b {kind}")
+    return ordered.mapInArrow(tidy(compare), f"a {kind}, b {kind}")
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortsync.llm.text import keep_texts, map_texts
+from cohortsync.llm.text import keep_texts, map_texts, tidy
 
 #: Most labelled documents that a model is trained on, taken by a hash of their id.
 TRAINING_ROWS = 20_000
@@ -188,7 +188,7 @@ def score_quality(statistics_: DataFrame, model: Trees, id_col: str = "doc_id")
                 rows = np.array(batch.column(1).flatten(), np.float64).reshape(-1, N_STATISTICS)
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(rows))], [id_col, "score"])
 
-    return statistics_.select(id_col, "statistics").mapInArrow(run, schema)
+    return statistics_.select(id_col, "statistics").mapInArrow(tidy(run), schema)
 
 
 def keep_good_texts(docs: DataFrame, model: Trees, least: float = THRESHOLD, text_col: str = "text") -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortsync.llm.tables import stored
-from cohortsync.llm.text import WordHashes, mix
+from cohortsync.llm.text import WordHashes, mix, tidy
 
 BLANK = np.isin(np.arange(256), (9, 10, 11, 12, 13, 32))
 CUTS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n[\x20\x09-\x0D]*\n")}
@@ -77,7 +77,7 @@ def cut_units(docs: DataFrame, unit: str, id_col: str, text_col: str) -> DataFra
                 yield pa.RecordBatch.from_arrays([pa.array(table[:, 0]), owner, *whole], names)
 
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInArrow(run, f"digest long, id {kind}, first int, last int, words int")
+    return rows.mapInArrow(tidy(run), f"digest long, id {kind}, first int, last int, words int")
 
 
 def repeated_spans(docs: DataFrame, unit: str = "line", min_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -109,7 +109,7 @@ def repeated_spans(docs: DataFrame, unit: str = "line", min_words: int = 5, id_c
                 fields = [("first", pa.int32()), ("last", pa.int32()), ("words", pa.int32()), ("source", batch.schema.field(0).type)]
                 yield pa.RecordBatch.from_arrays([pa.array(ids, batch.schema.field(0).type), pa.array(found, pa.list_(pa.struct(fields)))], ["id", "spans"])
 
-    return rows.mapInArrow(run, f"id {kind}, spans array<struct<first:int,last:int,words:int,source:{kind}>>")
+    return rows.mapInArrow(tidy(run), f"id {kind}, spans array<struct<first:int,last:int,words:int,source:{kind}>>")
 
 
 def remove_repeats(docs: DataFrame, unit: str = "line", min_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

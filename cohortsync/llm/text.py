@@ -6,6 +6,7 @@ malformed text cannot fail a job.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -54,6 +55,25 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+Batches = Iterable[pa.RecordBatch]
+
+
+def tidy(run: Callable[[Batches], Iterator[pa.RecordBatch]]) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
+    """``run`` for ``mapInArrow``, returning freed memory to the system when a task ends.
+
+    Python workers stay alive between tasks; what they keep is missing in later stages.
+    """
+
+    def whole(batches: Batches) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+        if trim:
+            trim(0)
+
+    return whole
+
+
 def map_texts(
     docs: DataFrame,
     summarise: Callable[[list[bytes | None]], list],
@@ -74,9 +94,8 @@ def map_texts(
             if batch.num_rows:
                 columns = summarise(batch.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)], schema.names)
-        pa.default_memory_pool().release_unused()
 
-    return docs.select(F.col(id_col), F.col(text_col).cast("binary").alias("text")).mapInArrow(run, schema)
+    return docs.select(F.col(id_col), F.col(text_col).cast("binary").alias("text")).mapInArrow(tidy(run), schema)
 
 
 def keep_texts(docs: DataFrame, accept: Callable[[list[bytes | None]], np.ndarray], text_col: str = "text") -> DataFrame:
@@ -89,4 +108,4 @@ def keep_texts(docs: DataFrame, accept: Callable[[list[bytes | None]], np.ndarra
                 texts = batch.column(place).cast(pa.binary()).to_pylist()
                 yield batch.filter(pa.array(np.asarray(accept(texts), bool)))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(tidy(run), docs.schema)

@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortsync.llm.text import tidy
 from cohortsync.llm.token_coder import decode_block, encode_block
 
 #: Ids gathered before a block is closed; a longer document makes a longer block.
@@ -26,50 +27,83 @@ BLOCK_IDS = 1_000_000
 END_ID = 1
 
 
-#: A comma or full stop alone after a letter is a token of its own; apart, it makes fewer words.
-TAIL = re.compile(rb"(?<=[a-z])([,.])(?=[\x20\x09-\x0D])")
+#: Lower-case letters, then punctuation: in such a word these two are tokens apart, and nothing is
+#: left to normalise. Apostrophes are left out, as are the signs that special tokens are made of.
+PLAIN = re.compile(rb"((?:[a-z]|\xC3[\x9F-\xB6\xB8-\xBF])*)([!-&(-/:;=?@\[-`{}~]*)")
+#: Byte-level models write bytes as Latin-1 characters, but for those that do not print there. These
+#: are the ones that end a letter of ``PLAIN``.
+UNPRINTED = (("\x9f", "\u0141"), ("\xa0", "\u0142"), ("\xad", "\u0143"))
+#: Words encoded in one call; more do not fit the processor's cache.
+CALL_WORDS = 100
 
 
 class WordTokens:
     """Token ids of texts, word by word, remembering the words met lately.
 
-    Only for tokenizers that lower-case, drop white space, and join no characters across it nor
-    letters with punctuation: there a text's ids are those of its words in turn. ``mark`` is a special token of the vocabulary.
+    Only for byte-level tokenizers that lower-case, drop white space, and join no characters
+    across it nor letters with punctuation: there a text's ids are those of its words in turn.
+    ``mark`` is a special token of the vocabulary.
     """
 
-    def __init__(self, tokenizer_json: str, mark: str = "<|startoftext|>", limit: int = 400_000):
-        from tokenizers import Tokenizer
+    def __init__(self, tokenizer_json: str, mark: str = "<|startoftext|>", limit: int = 200_000):
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.alphabet = self.tokenizer.get_vocab_size()
         self.mark, self.mark_id = mark, self.tokenizer.token_to_id(mark)
+        # The same model without normalising and splitting, which take most of the time.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         self.limit = limit
         self.clear()
 
     def clear(self) -> None:
         self.number: dict[bytes, int] = {}
         self.starts = np.zeros(1, np.int64)
-        self.ids = np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.int32)
 
     def learn(self, words: list[bytes]) -> None:
-        """Encode new words in one go, told apart by a special token between them."""
-        plain = [w for w in words if b"<|" not in w]
-        joined = f" {self.mark} ".join(w.decode("utf-8", "replace") for w in plain)
-        ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, np.int64)
-        ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids))
-        sizes = np.diff(ends, prepend=-1) - 1 if plain else np.zeros(0, np.int64)
-        found = [ids[ids != self.mark_id]]
-        for word in (w for w in words if b"<|" in w):
-            plain.append(word)
-            found.append(np.array(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, np.int64))
-            sizes = np.append(sizes, len(found[-1]))
-        self.number.update(zip(plain, range(len(self.number), len(self.number) + len(plain)), strict=True))
+        """Encode new words, the plain ones in one go, the others told apart by a special token."""
+        plain = list(filter(bytes.isalpha, words))
+        pieces, counts, others = plain.copy(), [1] * len(plain), []
+        for word in itertools.filterfalse(bytes.isalpha, words):
+            if found := PLAIN.fullmatch(word):
+                own = [x for x in found.groups() if x]
+                plain.append(word)
+                pieces += own
+                counts.append(len(own))
+            else:
+                others.append(word)
+        if plain:
+            ids, sizes = [], []
+            for some in itertools.batched(pieces, CALL_WORDS):
+                text = b" ".join(some).decode("latin-1")
+                for old, new in UNPRINTED:
+                    text = text.replace(old, new)
+                encoded = self.plain.encode(text, add_special_tokens=False)
+                ids += encoded.ids
+                sizes.append(np.bincount(encoded.word_ids, minlength=len(some)))
+            ends = np.cumsum(counts)
+            self.add(plain, np.array(ids, np.int32), np.add.reduceat(np.concatenate(sizes), ends - counts))
+        marked = [w for w in others if b"<|" not in w]
+        if marked:
+            joined = f" {self.mark} ".join(w.decode("utf-8", "replace") for w in marked)
+            ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, np.int32)
+            ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids))
+            self.add(marked, ids[ids != self.mark_id], np.diff(ends, prepend=-1) - 1)
+        for word in (w for w in others if b"<|" in w):
+            ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+            self.add([word], np.array(ids, np.int32), np.array([len(ids)]))
+
+    def add(self, words: list[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Remember words whose ids follow one another, ``sizes`` ids each."""
+        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words)), strict=True))
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-        self.ids = np.concatenate([self.ids, *found])
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: list[bytes | None]) -> list[np.ndarray]:
         """The ids of each text; a NULL text has none."""
-        words = [TAIL.sub(rb" \1", (x or b"").lower()).split() for x in texts]
+        words = [(x or b"").lower().split() for x in texts]
         counts = np.fromiter(map(len, words), np.int64, len(words))
         flat = list(itertools.chain.from_iterable(words))
         if len(self.number) > self.limit:
@@ -131,10 +165,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, id_col: s
             last = batch.schema.field(0).type
         if texts:
             yield block(last)
+        tokens.clear()
 
     ordered = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).repartitionByRange("id")
     schema = f"part int, start long, n_ids long, doc_ids array<{kind}>, sizes array<long>, body binary"
-    ordered.sortWithinPartitions("id").mapInArrow(run, schema).write.parquet(path)
+    ordered.sortWithinPartitions("id").mapInArrow(tidy(run), schema).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id", with_ids: bool = False) -> DataFrame:
@@ -164,5 +199,5 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id", wit
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     schema = f"part int, `{id_col}` {kind}, start long, n_tokens long, ids_crc32 long" + ", ids array<long>" * with_ids
-    found = blocks.select("part", "start", "doc_ids", "sizes", "body").mapInArrow(run, schema).join(offsets, "part")
+    found = blocks.select("part", "start", "doc_ids", "sizes", "body").mapInArrow(tidy(run), schema).join(offsets, "part")
     return found.withColumn("start", F.col("start") + F.col("offset")).drop("part", "offset")

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortsync.llm.text import tidy
+
 RECORD_END = "\r\n\r\n"
 VERSION = "WARC/1.1\r\n"
 CHUNK = 32 * 1024
@@ -98,7 +100,7 @@ def write_archives(
                 found = [VERSION.encode() + x for x in records(row[0], row[1], row[2], payload_digest(row[2]), row[3], segment)]
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["record"])
 
-    text = dealt.select("id", "url", "payload", "first").mapInArrow(run, "record binary")
+    text = dealt.select("id", "url", "payload", "first").mapInArrow(tidy(run), "record binary")
     text.select(F.col("record").cast("string")).write.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
 
 
@@ -171,6 +173,6 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     raise ValueError("segments do not add up to the total length")
                 yield rows([finish(parse(segments[0]["record"])[0], b"".join(blocks))])
 
-    parts = text.where(segmented).mapInArrow(split, "origin string, number int, record binary, block binary")
+    parts = text.where(segmented).mapInArrow(tidy(split), "origin string, number int, record binary, block binary")
     joined = parts.groupBy("origin").agg(F.sort_array(F.collect_list(F.struct("number", "record", "block"))).alias("segments"))
-    return text.where(~segmented).mapInArrow(whole, RESULT).unionByName(joined.select("segments").mapInArrow(together, RESULT))
+    return text.where(~segmented).mapInArrow(tidy(whole), RESULT).unionByName(joined.select("segments").mapInArrow(tidy(together), RESULT))
