@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortsync.functions.scalar import blank_to_null, value_text
+from cohortsync.functions.scalar import blank_to_null
 from cohortsync.sources.schemas import DEFAULT_TEXT_LIMIT, STAGING_SCHEMA, TEXT_LIMITS
 
 CSV_OPTIONS = {
@@ -28,12 +28,35 @@ CSV_OPTIONS = {
 }
 
 
+def array_text(c: F.Column) -> F.Column:
+    """An array as '{a,b}'; elements that would not read back as they are stand in quotes."""
+
+    def element(e: F.Column) -> F.Column:
+        special = e.rlike(r'[,{}"\\\s]') | (e == F.lit("")) | (F.lower(e) == F.lit("null"))
+        quoted = F.concat(F.lit('"'), F.regexp_replace(e, r'(["\\])', r"\\$1"), F.lit('"'))
+        return F.when(e.isNull(), F.lit("NULL")).when(special, quoted).otherwise(e)
+
+    texts = F.transform(c.cast("array<string>"), element)
+    return F.when(c.isNotNull(), F.concat(F.lit("{"), F.array_join(texts, ","), F.lit("}")))
+
+
+def array_elements(c: F.Column) -> F.Column:
+    """The elements of '{a,b}' text as strings, quotes and backslashes resolved."""
+
+    def element(e: F.Column) -> F.Column:
+        inside = F.regexp_replace(F.substring(e, F.lit(2), F.length(e) - 2), r"(?s)\\(.)", "$1")
+        return F.when(e.startswith('"'), inside).when(F.lower(e) != F.lit("null"), e)
+
+    inner = F.regexp_replace(c, r"^\{|\}\z", "")
+    return F.transform(F.regexp_extract_all(inner, F.lit(r'(?s)"(?:[^"\\]|\\.)*+"|[^,"]++'), F.lit(0)), element)
+
+
 def csv_ready(df: DataFrame) -> DataFrame:
     """Arrays become '{a,b}' text, the form a typed load reads back; other columns stay."""
     cols = []
     for f in df.schema.fields:
         if isinstance(f.dataType, T.ArrayType):
-            cols.append(value_text(F.col(f.name), "array").alias(f.name))
+            cols.append(array_text(F.col(f.name)).alias(f.name))
         else:
             cols.append(F.col(f.name))
     return df.select(*cols)
@@ -120,8 +143,7 @@ def read_staging_csv(spark: SparkSession, path: str, schema: T.StructType = STAG
     for i, f in enumerate(schema.fields):
         c = blank_to_null(F.col(f"_c{i}"))
         if isinstance(f.dataType, T.ArrayType):
-            inner = F.regexp_replace(c, r"^\{|\}$", "")
-            c = F.when(c.isNotNull(), F.when(inner == F.lit(""), F.array().cast(f.dataType)).otherwise(F.split(inner, ",")))
+            c = array_elements(c).cast(f.dataType)
         else:
             c = c.cast(f.dataType)
         cols.append(c.alias(f.name))

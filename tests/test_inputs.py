@@ -11,6 +11,7 @@ from cohortsync.functions.scalar import text_to_int
 from cohortsync.operators.relational import append_rows
 from cohortsync.plans import merging
 from cohortsync.plans.study import read_forms
+from cohortsync.sources.files import read_staging_csv, write_csv
 from cohortsync.sources.forms import read_form
 from cohortsync.sources.schemas import FORM_SCHEMAS, FORM_TABLES
 from cohortsync.streaming.incremental import maintain_latest_demographics
@@ -62,3 +63,11 @@ def test_stream_reads_files_and_folders_alike(spark, sf0001, tmp_path):
     spark.read.parquet(os.path.join(sf0001, table)).repartition(3).write.parquet(str(tmp_path / "folder" / table))
     found = [maintain_latest_demographics(spark, str(tmp_path / k), str(tmp_path / f"state-{k}")) for k in ("file", "folder")]
     assert found[0].count() and sorted(r.ID for r in found[0].select("ID").collect()) == sorted(r.ID for r in found[1].select("ID").collect())
+
+
+def test_array_elements_survive_a_csv_file(spark, tmp_path):
+    # Made-up values with the characters that delimit arrays and fields.
+    arrays = [["a,b", "c"], ['say "x"', "back\\slash", "{d}"], ["", "NULL", None, " e "], ["two\nlines"], ["plain"], [], None]
+    rows = spark.createDataFrame(list(enumerate(arrays)), "id int, races array<string>")
+    path = write_csv(rows, f"{tmp_path}/arrays")
+    assert [r.races for r in read_staging_csv(spark, path, rows.schema).orderBy("id").collect()] == arrays
