@@ -116,7 +116,7 @@ def join_groups(sets: list[np.ndarray], sides: np.ndarray, min_percent: int) ->
     np.bitwise_or.at(bits, (owner[shared[element]], column >> 6), np.uint64(1) << (column & 63).astype(np.uint64))
     group = np.arange(n)
     two = sides.any() and not sides.all()
-    for i in range(n - 1):
+    for i in range(n):
         others = np.flatnonzero(sides) if two else np.arange(i + 1, n)
         others = others[group[others] != group[i]]
         others = others[(100 * np.minimum(sizes[others], sizes[i]) >= min_percent * np.maximum(sizes[others], sizes[i]))]
