@@ -196,10 +196,10 @@ def forms_of(crosswalk: Sequence[CrosswalkRow]) -> list[str]:
 
 
 def harmonise_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The study's 41-column staging rows from the form exports; forms without an export
-    count as empty, so their columns are NULL."""
+    """The study's 41-column staging rows from all form exports that its crosswalk names."""
     crosswalk = study_crosswalk()
-    return harmonise(read_forms(spark, data_dir, forms_of(crosswalk)), crosswalk)
+    forms = forms_of(crosswalk)
+    return harmonise(read_forms(spark, data_dir, forms, exports=forms), crosswalk)
 
 
 def harmonise_with(spark: SparkSession, data_dir: str, crosswalk: Sequence[CrosswalkRow], supplied: dict[str, DataFrame] | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortsync.functions.scalar import SENTINEL_CODE, SENTINEL_TEXT, is_sentinel, sentinel_null
-from cohortsync.sources.schemas import FORM_SCHEMAS, FORM_TABLES, type_name
+from cohortsync.sources.schemas import FORM_SCHEMAS, FORM_TABLES, SHARED_FORMS, SHARED_SCHEMA, SHARED_TABLE, type_name
 
 NUMERIC_TYPES = {"int", "bigint", "smallint", "tinyint", "double", "float"}
 
@@ -54,11 +54,15 @@ def read_table(spark: SparkSession, data_dir: str, table: str, schema: T.StructT
 def read_form(spark: SparkSession, data_dir: str, form: str, table: str | None = None) -> DataFrame:
     """A raw form export read with its declared schema, not an inferred one.
 
-    ``csv:<folder>`` as ``data_dir`` reads the headed file ``<folder>/<table>.csv``.
+    ``csv:<folder>`` as ``data_dir`` reads the headed file ``<folder>/<table>.csv``. As tables,
+    the small forms are the rows of one shared table that name them.
     """
     if data_dir.startswith(CSV_PREFIX):
         folder = data_dir[len(CSV_PREFIX):].rstrip("/")
         return read_form_csv(spark, f"{folder}/{table or FORM_TABLES[form]}.csv", form, multi_line=True)
+    if table is None and form in SHARED_FORMS:
+        rows = read_table(spark, data_dir, SHARED_TABLE, SHARED_SCHEMA).where(F.col("FORM") == SHARED_FORMS[form])
+        return rows.select(*FORM_SCHEMAS[form].fieldNames())
     return read_table(spark, data_dir, table or FORM_TABLES[form], FORM_SCHEMAS[form])
 
 

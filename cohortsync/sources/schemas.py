@@ -119,7 +119,26 @@ FORM_TABLES = {
     "path": "path_path",
 }
 
+# Small exports that share one table: the value of its column FORM that marks each one's rows.
+SHARED_TABLE = "uds_forms"
+SHARED_FORMS = {"a2": "a2infdemo", "a4a": "a4ard", "registry": "registry", "b4": "b4cdr", "enroll": "naccenroll"}
+
 FORM_SCHEMAS = {form: struct(cols) for form, cols in FORM_COLUMNS.items()}
+SHARED_SCHEMA = struct(
+    EXPORT_HEAD
+    + [
+        ("FORM", "string"),
+        ("LANG", "int"),
+        ("INRELTO", "int"),
+        ("TRTBIOMARK", "int"),
+        ("ADVEVENT", "int"),
+        ("ADRCVIS", "int"),
+        ("VISITDATE", "string"),
+        ("CDRGLOB", "double"),
+        ("PREVENRL", "int"),
+        ("OLDADCID", "int"),
+    ]
+)
 
 # -- Staging ------------------------------------------------------------------------------
 

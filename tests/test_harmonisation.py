@@ -82,6 +82,12 @@ def test_harmonised_staging_matches_reference_sql(spark, sf001):
     assert_matches(H.harmonise_staging(spark, sf001), sf001, reference_sql("harmonise_staging"))
 
 
+def test_small_exports_reach_the_staging_rows(spark, sf001):
+    rows = H.harmonise_staging(spark, sf001)
+    for column in ("yr_in_study", "visit_date", "cdrglob", "relationship_with_subject", "ad_symptomatic", "subject_status_adrc_xfer_name", "demographic_language_1"):
+        assert rows.where(f"{column} is not null").count(), column
+
+
 def test_crosswalk_projection_matches_reference_sql(spark, sf001):
     assert_matches(H.crosswalk_projection(spark, sf001), sf001, reference_sql("crosswalk_projection"))
 
