@@ -140,7 +140,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     numbers. A missing segment, a wrong total length, chunk length or digest fails the job.
     """
     text = spark.read.option("lineSep", VERSION).text(path).where("value <> ''").select(F.col("value").cast("binary").alias("record"))
-    segmented = F.instr(F.substring(F.col("record").cast("string"), 1, 4096), "\r\nWARC-Segment-Number:") > 0
+    header = F.substring_index(F.col("record").cast("string"), "\r\n\r\n", 1)
+    segmented = header.rlike(r"(?i)(^|\r\n)[ \t]*WARC-Segment-Number[ \t]*:")
     types = [pa.string()] * 5 + [pa.int64(), pa.binary()]
     names = [x.split()[0] for x in RESULT.split(", ")]
 
