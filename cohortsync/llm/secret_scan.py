@@ -24,8 +24,9 @@ FEATURES = ["size", "digits", "capitals", "hexadecimal", "transitions", "coverag
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, place, secret, key, path): one row per candidate in the whole texts.
 
-    ``place`` is the number of the word that holds it, ``key`` the nearest word before it, and
-    ``path`` whether it stands in a path or address.
+    A word without blanks, such as minified JSON, can hold many. ``place`` is the number of the
+    word that holds it, ``key`` the nearest word before it and after any other candidate of the
+    same word, and ``path`` whether it stands in a path or address.
     """
     words = F.split(F.col(text_col).cast("string"), BLANKS)
     rows = docs.where(F.length(text_col) >= 12).select(F.col(id_col).alias("id"), words.alias("words"))
@@ -35,10 +36,12 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "id", "place", F.get("words", F.col("place")).alias("word"),
         F.concat_ws(" ", F.get("words", F.col("place") - 2), F.get("words", F.col("place") - 1)).alias("before"),
     )
-    secret = F.regexp_extract("word", CANDIDATE, 0)
-    lead = F.concat_ws(" ", "before", F.substr(F.col("word"), F.lit(1), F.position(secret, F.col("word")) - 1))
-    key = F.lower(F.regexp_extract(lead, r"(\p{L}+)\P{L}*$", 1))
-    return found.select("id", "place", secret.alias("secret"), key.alias("key"), F.col("word").rlike(r"[/\\.]").cast("double").alias("path"))
+    secrets = F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0)).alias("secret")
+    lead = lambda piece, k: F.concat_ws(" ", F.when(k == 0, F.col("before")), piece)
+    keys = F.transform(F.split("word", CANDIDATE), lambda piece, k: F.lower(F.regexp_extract(lead(piece, k), r"(\p{L}+)\P{L}*$", 1))).alias("key")
+    path = F.col("word").rlike(r"[/\\.]").cast("double").alias("path")
+    # The text after the last candidate has no secret.
+    return found.select("id", "place", path, F.inline(F.arrays_zip(secrets, keys))).where("secret is not null").select("id", "place", "secret", "key", "path")
 
 
 def common_words(docs: DataFrame, text_col: str = "text", least: int = 20) -> DataFrame:
