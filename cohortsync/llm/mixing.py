@@ -13,14 +13,17 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer, StringIndexer
+from pyspark.ml.feature import HashingTF, Normalizer, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = 1 << 13
-#: Most labelled documents that the classifier is trained on, taken by a hash of their id.
+#: Labelled documents that the classifier is trained on, shared evenly by the domains and taken
+#: by a hash of their id; with many domains, each still gives LEAST_ROWS if it has them.
 TRAINING_ROWS = 5000
+LEAST_ROWS = 50
+HASHES = 1 << 53
 BLANKS = r"[\x20\x09-\x0D]+"
 
 
@@ -39,23 +42,26 @@ def with_words(docs: DataFrame, text_col: str) -> DataFrame:
 
 
 def fit_domains(labelled: DataFrame, domain_col: str, id_col: str = "doc_id", text_col: str = "text", max_rows: int = TRAINING_ROWS) -> DomainClassifier:
-    """Train on at most about ``max_rows`` rows that have a text and a domain.
+    """Train on about ``max_rows`` of the rows that have a text and a domain, some of every domain.
 
     Without such rows there is no domain; with one domain every document belongs to it.
     """
     known = labelled.where(F.col(domain_col).isNotNull() & F.col(text_col).isNotNull())
-    share = min(1.0, max_rows / max(known.count(), 1))
-    sample = with_words(known.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000)), text_col)
-    sample = sample.select("words", F.col(f"row.{domain_col}").cast("string").alias("domain"))
-    domains = sorted(r[0] for r in sample.select("domain").distinct().collect())
+    domain = F.col(f"`{domain_col}`").cast("string")
+    sizes = {r["domain"]: r["n"] for r in known.groupBy(domain.alias("domain")).agg(F.count("*").alias("n")).collect()}
+    domains = sorted(sizes)
     if len(domains) < 2:
         return DomainClassifier(domains, None)
-    index = StringIndexer(inputCol="domain", outputCol="label", stringOrderType="alphabetAsc").fit(sample)
+    wanted = max(LEAST_ROWS, max_rows / len(domains))
+    limits = F.create_map(*(F.lit(x) for name, n in sizes.items() for x in (name, int(min(1.0, wanted / n) * HASHES))))
+    sample = with_words(known.where(F.pmod(F.xxhash64(id_col), F.lit(HASHES)) < limits[domain]), text_col)
+    sample = sample.select("words", F.col(f"row.`{domain_col}`").cast("string").alias("domain"))
+    index = StringIndexerModel.from_labels(domains, inputCol="domain", outputCol="label")
     features = PipelineModel([HashingTF(numFeatures=FEATURES, inputCol="words", outputCol="counts"), Normalizer(inputCol="counts", outputCol="features")])
     ready = features.transform(index.transform(sample)).select("features", "label").persist()
     model = LogisticRegression(maxIter=30, regParam=1e-3, aggregationDepth=2).fit(ready)
     ready.unpersist()
-    return DomainClassifier(index.labels, PipelineModel([*features.stages, model]))
+    return DomainClassifier(domains, PipelineModel([*features.stages, model]))
 
 
 def domain_chances(docs: DataFrame, classifier: DomainClassifier, text_col: str = "text") -> DataFrame:
