@@ -20,6 +20,7 @@ from cohortsync.llm import (
     quality_rules,
     repeated_passages,
     token_files,
+    toxicity,
     warc,
 )
 from cohortsync.llm.tables import read, stored
@@ -54,6 +55,15 @@ def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
+def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, from examples that are not of the held-out fifth."""
+    docs = read(spark, data_dir, "documents")
+    held_out = F.coalesce(fold("doc_id", 5) == 0, F.lit(False))
+    model = toxicity.fit_toxicity(docs, read(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages in every document, searched in a stored positional index."""
     docs = read(spark, data_dir, "documents")
