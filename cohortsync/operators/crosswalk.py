@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -118,21 +119,47 @@ def code_map_columns(maps: Mapping[str, Mapping[int, str]] | None = None) -> dic
     return {name: map_literal(m) for name, m in (maps or CODE_MAPS).items()}
 
 
+def layers(rules: Sequence[tuple[str, str | Column]]) -> list[dict[str, str | Column]]:
+    """The rules in as few projections as give the result of evaluating them in order.
+
+    A rule comes after those whose targets it reads or replaces, and not before those that read
+    the column it replaces.  Every word of a rule's text counts as a column that it may read; what
+    a ``Column`` rule reads is unknown, so it stands alone.
+    """
+    placed: list[tuple[str, set[str] | None, int]] = []
+    out: list[dict[str, str | Column]] = []
+    for target, rule in rules:
+        name = target.lower()
+        reads = {x.lower() for x in re.findall(r"\w+", rule)} if isinstance(rule, str) else None
+        level = 0
+        for earlier, earlier_reads, at in placed:
+            if reads is None or earlier_reads is None or earlier in reads or earlier == name:
+                level = max(level, at + 1)
+            elif name in earlier_reads:
+                level = max(level, at)
+        placed.append((name, reads, level))
+        out += [{}] * (level + 1 - len(out))
+        out[level] = {**out[level], target: rule}
+    return out
+
+
 def derive_columns(df: DataFrame, rules: Sequence[tuple[str, str | Column]], constants: Mapping[str, Column] | None = None) -> DataFrame:
     """Evaluate rules in order; each replaces or adds its target column.
 
     A rule may read any column, including an earlier rule's result.  ``constants`` (code
-    maps by default) are visible to the rules by name and dropped afterwards.
+    maps by default) are visible to the rules by name and dropped afterwards.  Rules that do
+    not depend on one another share a projection.
     """
     constants = dict(code_map_columns() if constants is None else constants)
     clash = [c for c in constants if c in df.columns]
     if clash:
         raise ValueError(f"constant names clash with columns: {clash}")
     out = df.withColumns(constants) if constants else df
-    for target, rule in rules:
-        expr = F.expr(rule) if isinstance(rule, str) else rule
-        out = out.withColumn(target, expr)
-    return out.drop(*constants.keys())
+    for layer in layers(rules):
+        out = out.withColumns({target: F.expr(rule) if isinstance(rule, str) else rule for target, rule in layer.items()})
+    known = {c.lower() for c in df.columns}
+    added = dict.fromkeys(target for target, _ in rules if target.lower() not in known)
+    return out.select(*[F.col(f"`{c}`") for c in [*df.columns, *added]])
 
 
 def drop_unmapped(df: DataFrame, crosswalk: Iterable[CrosswalkRow], keep: Sequence[str] = ()) -> DataFrame:

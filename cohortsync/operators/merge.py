@@ -28,28 +28,33 @@ def blank_strings_to_null(df: DataFrame) -> DataFrame:
     )
 
 
-def prepare_batch(staged: DataFrame, key: str = "adrc_long_id") -> DataFrame:
-    """One staged row per key: '' as NULL, exact duplicates once, conflicts fail the job.
+def staged_rows_per_key(staged: DataFrame, key: str = "adrc_long_id") -> DataFrame:
+    """(key, row, conflict) with '' as NULL: a staged row of each key, and whether others differ.
 
     Written as one aggregation per key of the smallest and largest whole row: the two are
     equal exactly when every staged row of the key is the same.  Both combine inside each
     task before the shuffle, so a retried load that repeated a key many times stays cheap.
+    """
+    rows = blank_strings_to_null(staged)
+    packed = F.struct(*[F.col(c) for c in rows.columns if c != key])
+    agg = rows.groupBy(key).agg(F.min(packed).alias("row"), F.max(packed).alias("last"))
+    return agg.select(key, "row", (~F.col("row").eqNullSafe(F.col("last"))).alias("conflict"))
+
+
+def unpack_batch(rows: DataFrame, key: str = "adrc_long_id") -> DataFrame:
+    """The staged columns of the keys without a conflict."""
+    return rows.where(~F.col("conflict")).select(key, "row.*")
+
+
+def prepare_batch(staged: DataFrame, key: str = "adrc_long_id") -> DataFrame:
+    """One staged row per key: '' as NULL, exact duplicates once, conflicts fail the job.
+
     The check raises inside the plan, so any job that uses the batch fails before it
     commits a write.
     """
-    rows = blank_strings_to_null(staged)
-    values = [c for c in rows.columns if c != key]
-    packed = F.struct(*[F.col(c) for c in values])
-    agg = rows.groupBy(key).agg(F.min(packed).alias("__lo"), F.max(packed).alias("__hi"))
-    checked = agg.select(
-        F.col(key),
-        F.when(
-            ~F.col("__lo").eqNullSafe(F.col("__hi")),
-            F.raise_error(F.concat(F.lit("conflicting staged rows for key "), F.col(key).cast("string"))),
-        ).alias("__conflict"),
-        F.col("__lo").alias("__row"),
-    )
-    return checked.where(F.col("__conflict").isNull()).select(key, *[F.col("__row").getField(c).alias(c) for c in values])
+    error = F.raise_error(F.concat(F.lit("conflicting staged rows for key "), F.col(key).cast("string")))
+    checked = staged_rows_per_key(staged, key).where(F.when(F.col("conflict"), error).isNull())
+    return checked.select(key, "row.*")
 
 
 def resolve_batch(batch: DataFrame, master: DataFrame, key: str = "adrc_long_id", surrogate: str = "id", alias: str = "subject_id") -> DataFrame:
@@ -139,11 +144,3 @@ def change_preview(master: DataFrame, batch: DataFrame, columns: Sequence[str],
         .where(F.col("changed"))
         .drop("changed")
     )
-
-
-def conflicting_keys(staged: DataFrame, key: str = "adrc_long_id") -> DataFrame:
-    """Keys staged in two or more different rows ('' counted as NULL)."""
-    rows = blank_strings_to_null(staged)
-    packed = F.struct(*[F.col(c) for c in rows.columns if c != key])
-    agg = rows.groupBy(key).agg(F.min(packed).alias("__lo"), F.max(packed).alias("__hi"))
-    return agg.where(~F.col("__lo").eqNullSafe(F.col("__hi"))).select(key)

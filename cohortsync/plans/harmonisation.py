@@ -39,9 +39,9 @@ from cohortsync.operators.crosswalk import (
 )
 from cohortsync.operators.relational import all_whole, require
 from cohortsync.plans.consolidation import family_history_flags
-from cohortsync.plans.study import KEY, ROW_ID, VISIT, chain_for, read_forms, study_crosswalk
+from cohortsync.plans.study import KEY, ROW_ID, VISIT, chain_for, death_record_crosswalk, read_forms, study_crosswalk
 from cohortsync.sources.files import read_staging_csv, typed_staging_rows, write_csv, write_parquet
-from cohortsync.sources.forms import clean_sentinels, read_clean_form, read_table
+from cohortsync.sources.forms import CSV_PREFIX, read_clean_form, read_table
 from cohortsync.sources.schemas import STAGING_NAMES, STAGING_SCHEMA, struct
 from cohortsync.workspace import run_folder
 
@@ -197,21 +197,26 @@ def forms_of(crosswalk: Sequence[CrosswalkRow]) -> list[str]:
 
 def harmonise_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study's 41-column staging rows from all form exports that its crosswalk names."""
-    crosswalk = study_crosswalk()
+    return harmonise_with(spark, data_dir, study_crosswalk())
+
+
+def harmonise_with(spark: SparkSession, data_dir: str, crosswalk: Sequence[CrosswalkRow]) -> DataFrame:
+    """Harmonise with any crosswalk, from every export that it names."""
     forms = forms_of(crosswalk)
     return harmonise(read_forms(spark, data_dir, forms, exports=forms), crosswalk)
 
 
-def harmonise_with(spark: SparkSession, data_dir: str, crosswalk: Sequence[CrosswalkRow], supplied: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Harmonise with any crosswalk; ``supplied`` gives frames for forms not stored in ``data_dir``."""
-    return harmonise(read_forms(spark, data_dir, forms_of(crosswalk), supplied), crosswalk)
+def harmonise_with_death_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging rows by the second mapping table: with date of death and pathology id."""
+    return harmonise_with(spark, data_dir, death_record_crosswalk())
 
 
 def derive_columns_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidated rows with the study's rules evaluated: sources renamed, targets replaced
     or added in crosswalk order, helper columns still present."""
     crosswalk = study_crosswalk()
-    forms = read_forms(spark, data_dir, forms_of(crosswalk))
+    names = forms_of(crosswalk)
+    forms = read_forms(spark, data_dir, names, exports=names)
     return derive_from_crosswalk(consolidate_for(forms, crosswalk), crosswalk)
 
 
@@ -267,6 +272,18 @@ def build_staging_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_staging_csv(spark, csv_path)
 
 
+def stage_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging rows from a folder of headed CSV exports, one ``<export>.csv`` each.
+
+    An export may be one file or a folder of files; quoted line breaks keep Spark from cutting
+    a file, so large exports should come in several.  Writes the rows as a headed CSV too.
+    """
+    out = run_folder(spark, "stage_csv_exports")
+    rows = spark.read.parquet(write_parquet(harmonise_staging(spark, f"{CSV_PREFIX}{folder}"), f"{out}/staging_rows"))
+    write_csv(rows, f"{out}/staging.csv")
+    return rows
+
+
 LANGUAGE_SLOTS = [
     "demographic_language_1",
     "demographic_language_1_degree",
@@ -277,13 +294,12 @@ LANGUAGE_SLOTS = [
 ]
 
 
-def language_slots(lhq: DataFrame) -> DataFrame:
+def language_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """First, second and third language and proficiency of each language-history row.
 
-    ``lhq`` is the language-history export; the six study rules pick and decode the
-    slots by the easiest-language selector.  Sentinels are removed first.
+    The six study rules pick and decode the slots by the easiest-language selector.
     """
-    rows = clean_sentinels(lhq)
+    rows = read_clean_form(spark, data_dir, "lhq")
     rules = [(t, r) for t, r in rules_in_order(study_crosswalk()) if t in LANGUAGE_SLOTS]
     derived = derive_columns(rows, rules)
     return derived.select(ROW_ID, KEY, VISIT, *[blank_to_null(F.col(c)).alias(c) for c in LANGUAGE_SLOTS])

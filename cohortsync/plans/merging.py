@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortsync.functions.scalar import text_to_int
 from cohortsync.operators.history import is_informant, latest_year_visits, newest_informants, snapshot
+from cohortsync.operators.images import touched_rows
 from cohortsync.operators.merge import change_preview, insert_missing, patch, prepare_batch, resolve_batch, upsert
 from cohortsync.operators.relational import anti_join, left_join_children, left_join_filtered, next_version, require, semi_join
 from cohortsync.sources.files import empty_table, write_all, write_parquet
@@ -309,6 +310,7 @@ class Migration:
     migration_id: int
     archived_at: dt.datetime
     history_rows: DataFrame
+    images: DataFrame
     tables: dict[str, DataFrame]
     staging: DataFrame
 
@@ -321,7 +323,7 @@ def migrate(
     migration_id: int | None = None,
     batch: DataFrame | None = None,
 ) -> Migration:
-    """The whole merge as DataFrames: history rows to append and the five new tables.
+    """The whole merge as DataFrames: history rows and row images to append, and the five new tables.
 
     Every output is computed from the same unchanged inputs, so the archive sees the old
     values whatever order the writes run in.  The batch check runs inside every plan that
@@ -341,7 +343,7 @@ def migrate(
     }
     history_rows = snapshot(dict(tables), batch.select(KEY), run_id, at)
     empty = staged.sparkSession.createDataFrame([], STAGING_SCHEMA)
-    return Migration(run_id, at, history_rows, new_tables, empty)
+    return Migration(run_id, at, history_rows, touched_rows(tables, batch, run_id, at), new_tables, empty)
 
 
 COMMIT_MARKER = "_MIGRATION_COMMITTED"
@@ -375,12 +377,22 @@ def _write_json(spark: SparkSession, record: dict, path: str) -> None:
     spark.createDataFrame([record]).coalesce(1).write.mode("append").json(path)
 
 
-def write_migration(spark: SparkSession, tables: Mapping[str, DataFrame], staged: DataFrame, history: DataFrame, target: str, archived_at=None) -> DataFrame:
+def write_migration(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    staged: DataFrame,
+    history: DataFrame,
+    target: str,
+    archived_at=None,
+    checked: bool = False,
+) -> DataFrame:
     """Run a merge into ``target``; returns the row counts of the committed outputs.
 
+    ``checked`` says that ``staged`` is a stored table of one row per key already.
+
     The manifest (run id and time) is written once, before any data.  Each attempt
-    writes the validated batch, the five new tables, the history partition and the
-    emptied staging table into its own new folder ``target/attempt-<id>``; the commit
+    writes the validated batch, the five new tables, the history partition, the row
+    images for an exact undo and the emptied staging table into its own new folder ``target/attempt-<id>``; the commit
     marker, written last and never replaced, names the attempt that completed.  A rerun
     after a stop or failure reuses the manifest and writes a new attempt, so the result is
     that of one successful run and the committed history holds each archived row once.
@@ -396,12 +408,13 @@ def write_migration(spark: SparkSession, tables: Mapping[str, DataFrame], staged
     out = f"{target}/{attempt}"
     # Validate the batch once and keep it: every output reads the same one-row-per-key
     # batch, and a conflicting batch fails here, before any table is written.
-    batch = spark.read.parquet(write_parquet(prepare_batch(staged, KEY), f"{out}/_batch"))
+    batch = staged if checked else spark.read.parquet(write_parquet(prepare_batch(staged, KEY), f"{out}/_batch"))
     plan = migrate(tables, staged, history, archived_at=at, migration_id=run_id, batch=batch)
     if manifest is None:
         _write_json(spark, {"migration_id": plan.migration_id, "archived_at": plan.archived_at.isoformat()}, f"{target}/_manifest")
     writes = [(df, f"{out}/{name}", {}) for name, df in plan.tables.items()]
     writes.append((plan.history_rows, f"{out}/version_control_new", {"partition_by": ["migration_id"]}))
+    writes.append((plan.images, f"{out}/row_images_new", {"partition_by": ["migration_id"]}))
     write_all(writes)
     empty_table(spark, f"{out}/staged_subjects", STAGING_SCHEMA)
     _write_json(spark, {"migration_id": plan.migration_id, "attempt": attempt}, f"{target}/{COMMIT_MARKER}")

@@ -27,7 +27,6 @@ from cohortsync.operators.history import (
     restore,
     version_rows_of,
 )
-from cohortsync.operators.relational import top_per_key
 from cohortsync.plans.merging import latest_version, read_history, read_tables
 from cohortsync.sources.files import write_all, write_csv, write_parquet
 from cohortsync.sources.forms import read_table
@@ -170,31 +169,6 @@ def revert_to_version(spark: SparkSession, data_dir: str, version: int | None =
     return _write_tables(spark, restored_tables(tables, archived, extended), "revert_to_version")
 
 
-def earliest_images_after(history: DataFrame, version: int) -> DataFrame:
-    """Per archived subject and study year, its earliest image among runs after ``version``.
-
-    That image holds the values the first later run found, i.e. the state to return to.
-    """
-    later = history.where(F.col("migration_id") > F.lit(int(version)))
-    cols = [c for c in later.columns]
-    ranked = later.withColumn("__neg", -F.col("migration_id"))
-    first_per_subject = top_per_key(ranked, ["subject_id"], ["__neg"], columns=[c for c in cols if c != "subject_id"])
-    return first_per_subject.select(*cols)
-
-
-def revert_to_version_exact(spark: SparkSession, data_dir: str, version: int = 0) -> DataFrame:
-    """Undo every merge after ``version``: each touched subject returns to the image its
-    first later run archived, on all 37 restorable columns.
-
-    Rows inserted by later runs cannot be told apart from the wide images this history
-    keeps, so they stay; only values are restored.
-    """
-    history = read_history(spark, data_dir)
-    tables = read_tables(spark, data_dir)
-    images = earliest_images_after(history, version)
-    return _write_tables(spark, restored_tables(tables, images, extended=True), "revert_to_version_exact")
-
-
 # -- Diffs --------------------------------------------------------------------------------
 
 # (master column, history column, short name) of the latest-version diff.

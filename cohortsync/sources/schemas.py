@@ -323,3 +323,22 @@ HISTORY_COLUMNS = [
 ]
 HISTORY_SCHEMA = struct(HISTORY_COLUMNS)
 HISTORY_NAMES = [c for c, _ in HISTORY_COLUMNS]
+
+# One layout for rows of all five operational tables: keys, then every value column once.
+TABLE_ROW_COLUMNS = [
+    ("table_name", "string"),
+    ("subject_id", "bigint"),
+    ("contact_id", "bigint"),
+    ("adrc_long_id", "bigint"),
+    ("yr_in_study", "int"),
+    ("contact_type", "string"),
+    *dict.fromkeys([*SUBJECT_VALUES, *SCREEN_VALUES, *RECRUITMENT_VALUES, CONTACT_COLUMNS[-1], *VISIT_VALUES]),
+]
+# Images of single table rows as they were before a merge.
+ROW_IMAGE_COLUMNS = [
+    ("migration_id", "int"),
+    ("archived_at", "timestamp_ntz"),
+    TABLE_ROW_COLUMNS[0],
+    ("inserted", "boolean"),
+    *TABLE_ROW_COLUMNS[1:],
+]

@@ -53,9 +53,8 @@ def test_revert_matches_reference_sql(spark, sf001, job):
     assert_matches(getattr(R, job)(spark, sf001), sf001, reference_sql(job))
 
 
-@pytest.mark.parametrize("job", ["revert_to_version", "revert_to_version_exact"])
-def test_full_restores_keep_row_counts(spark, sf001, job):
-    assert_matches(getattr(R, job)(spark, sf001), sf001, reference_sql(job))
+def test_full_restore_keeps_row_counts(spark, sf001):
+    assert_matches(R.revert_to_version(spark, sf001), sf001, reference_sql("revert_to_version"))
 
 
 @pytest.mark.parametrize("job", ["migrate_batch", "migrate_batch_restart"])

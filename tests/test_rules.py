@@ -124,3 +124,17 @@ def test_selector_functions_match_the_language_rules(spark):
     )
     got = [(r.a, r.b) for r in df.select(second.alias("a"), degree.alias("b")).collect()]
     assert got == [("s", "Good"), ("e", "Very Good"), (None, None), (None, None)]
+
+
+def test_layers_keep_the_order_of_dependent_rules(spark):
+    from cohortsync.operators.crosswalk import derive_columns, layers
+
+    rules = [("a", "b + 1"), ("b", "c * 2"), ("d", "a + b"), ("c", "0"), ("e", "c + d"), ("e", "e + 1"), ("f", "10")]
+    assert len(layers(rules)) < len(rules)
+    df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
+    one_by_one = df
+    for target, rule in rules:
+        one_by_one = one_by_one.selectExpr(*[c for c in one_by_one.columns if c != target], f"{rule} AS {target}")
+    got = derive_columns(df, rules, constants={})
+    assert got.columns == ["a", "b", "c", "d", "e", "f"]
+    assert got.first().asDict() == one_by_one.first().asDict()
