@@ -92,7 +92,9 @@ class Rates:
 
 
 def domain_tokens(members: DataFrame, size: int) -> list[float]:
-    """Expected tokens per domain."""
+    """Expected tokens per domain; none without domains."""
+    if not size:
+        return []
     sums = members.agg(*(F.sum(F.col("n_tokens") * F.col("chances")[k]) for k in range(size))).first()
     return [float(x or 0) for x in sums]
 

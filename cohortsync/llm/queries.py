@@ -27,8 +27,8 @@ from cohortsync.llm.tables import read, stored
 from cohortsync.workspace import run_folder
 
 
-#: Words in whole units that a repeated passage of 50 words leaves, its cut ends aside.
-PASSAGE_WORDS = 25
+#: Words in whole units that a repeated passage of 50 words has, its cut ends aside.
+PASSAGE_WORDS = 20
 
 
 def fold(id_col: str, folds: int) -> F.Column:
@@ -88,8 +88,8 @@ def mix_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     classifier = mixing.fit_domains(docs, "lang")
     members = mixing.domain_chances(docs.select("doc_id", "text"), classifier).select("row.doc_id", "n_tokens", "chances")
     members = stored(members, "domain_chances")
-    total = sum(mixing.domain_tokens(members, len(classifier.domains)))
-    rates = mixing.fit_rates(members, [total / len(classifier.domains)] * len(classifier.domains))
+    tokens = mixing.domain_tokens(members, len(classifier.domains))
+    rates = mixing.fit_rates(members, [sum(tokens) / len(tokens)] * len(tokens) if tokens else [])
     domains = F.array(*map(F.lit, classifier.domains)).cast("array<string>")
     return members.select("doc_id", "n_tokens", F.map_from_arrays(domains, "chances").alias("chances"), rates.of(F.col("chances")).alias("rate"))
 

@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortsync.llm.tables import stored
-from cohortsync.llm.text import WordHashes, mix, tidy
+from cohortsync.llm.text import MIX_A, WordHashes, mix, tidy
 
 BLANK = np.isin(np.arange(256), (9, 10, 11, 12, 13, 32))
 CUTS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n[\x20\x09-\x0D]*\n")}
 #: A passage unit begins where a word pair's hash is the least among this many on either side.
 REACH = 3
+UNDO_MIX_A = np.uint64(pow(int(MIX_A), -1, 1 << 64))
 
 
 def word_spans(text: bytes) -> np.ndarray:
@@ -43,87 +44,108 @@ def unit_starts(text: bytes, ends: np.ndarray, words: np.ndarray, unit: str) ->
     return np.unique(np.concatenate([[0], starts[starts < len(words)]])).astype(np.int64)
 
 
-def cut_units(docs: DataFrame, unit: str, id_col: str, text_col: str) -> DataFrame:
-    """One row per unit of every whole text: digest, document, byte range and words.
+def runs(digests: np.ndarray, starts: np.ndarray, n_words: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first unit, unit behind the last, digest) of the shortest run of units from each unit on
+    that has ``min_words`` words, and of the shortest such run that ends the text."""
+    edges = np.append(starts, n_words)
+    first = np.append(np.arange(len(starts)), np.searchsorted(edges, n_words - min_words, side="right") - 1)
+    behind = np.append(np.searchsorted(edges, starts + min_words), len(starts))
+    first, behind = first[behind < len(edges)], behind[behind < len(edges)]
+    # Digests of runs as differences of one running sum, each brought back to power 0.
+    up, down = (np.cumprod(np.append(np.uint64(1), np.full(len(digests), x))) for x in (MIX_A, UNDO_MIX_A))
+    sums = np.append(np.uint64(0), np.cumsum(digests * up[:-1]))
+    return first, behind, mix((sums[behind] - sums[first]) * down[first] + (behind - first).astype(np.uint64))
 
-    A range ends where the next unit begins, so neighbours touch.
 
-    Digests ignore the case of A-Z and the kind and amount of white space.
+def cut_runs(rows: DataFrame, unit: str, min_words: int) -> DataFrame:
+    """One row per run of units of every whole text: digest, document, text and byte range.
+
+    A range ends where the next unit begins, so neighbours touch. Digests ignore the case of A-Z
+    and the kind and amount of white space.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
+    kind = rows.schema["id"].dataType.simpleString()
     hashes = WordHashes()
-    names = ["digest", "id", "first", "last", "words"]
+    names = ["digest", "id", "version", "first", "last"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners, tables = [], []
             for i in range(batch.num_rows):
-                text = batch.column(1)[i].as_py() or b""
+                text = batch.column(2)[i].as_py() or b""
                 spans = word_spans(text)
-                if not len(spans):
+                if len(spans) < min_words:
                     continue
                 words = hashes.of(text.lower().split())
                 starts = unit_starts(text, spans[:, 1], words, unit)
                 sizes = np.diff(np.append(starts, len(words)))
                 within = (np.arange(len(words)) - np.repeat(starts, sizes)).astype(np.uint64)
                 digests = mix(np.add.reduceat(mix(words + within * np.uint64(0x9E3779B97F4A7C15)), starts) + sizes.astype(np.uint64))
-                owners.append(np.full(len(starts), i))
-                first = spans[starts, 0]
-                tables.append(np.stack([digests.view(np.int64), first, np.append(first[1:], len(text)), sizes], 1))
+                first, behind, found = runs(digests, starts, len(words), min_words)
+                places = np.append(spans[starts, 0], len(text))
+                owners.append(np.full(len(first), i))
+                tables.append(np.stack([found.view(np.int64), places[first], places[behind]], 1))
             if tables:
                 table = np.concatenate(tables)
-                owner = batch.column(0).take(pa.array(np.concatenate(owners)))
-                whole = [pa.array(table[:, k].astype(np.int32)) for k in range(1, 4)]
-                yield pa.RecordBatch.from_arrays([pa.array(table[:, 0]), owner, *whole], names)
+                owner = pa.array(np.concatenate(owners))
+                whole = [pa.array(table[:, k].astype(np.int32)) for k in (1, 2)]
+                yield pa.RecordBatch.from_arrays([pa.array(table[:, 0]), batch.column(0).take(owner), batch.column(1).take(owner), *whole], names)
 
-    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInArrow(tidy(run), f"digest long, id {kind}, first int, last int, words int")
+    return rows.mapInArrow(tidy(run), f"digest long, id {kind}, version int, first int, last int")
 
 
-def repeated_spans(docs: DataFrame, unit: str = "line", min_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, spans): byte ranges of each document that repeat an earlier occurrence.
+def repeated_spans(rows: DataFrame, unit: str, min_words: int) -> DataFrame:
+    """(id, version, spans): byte ranges of each text that repeat an earlier place.
 
-    Neighbouring repeated units form one span; spans of fewer than ``min_words`` words stay.
+    Runs that overlap or touch form one span, whose ``source`` is the document that holds the
+    first of them.
     """
-    units = stored(cut_units(docs, unit, id_col, text_col), "text_units")
-    earliest = units.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("id", "first")).alias("kept")).where("n > 1")
-    later = units.join(earliest.select("digest", "kept"), "digest").where(F.struct("id", "first") > F.col("kept"))
-    rows = later.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("first", "last", "words", F.col("kept.id").alias("source")))).alias("units"))
-    kind = docs.schema[id_col].dataType.simpleString()
+    found = stored(cut_runs(rows, unit, min_words), "text_runs")
+    place = F.struct("id", "version", "first")
+    # Stored, so that adaptive execution can split a digest that very many texts share.
+    earliest = stored(found.groupBy("digest").agg(F.count("*").alias("n"), F.min(place).alias("kept")).where("n > 1").drop("n"), "repeated_runs")
+    later = found.join(earliest, "digest").where(place > F.col("kept"))
+    texts = later.groupBy("id", "version").agg(F.sort_array(F.collect_set(F.struct("first", "last", F.col("kept.id").alias("source")))).alias("runs"))
+    kind = rows.schema["id"].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, found = [], []
-            for name, units_ in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            joined = []
+            for parts in batch.column(2).to_pylist():
                 spans: list[dict] = []
-                for x in units_:
-                    if spans and x["first"] == spans[-1]["last"]:
-                        spans[-1]["last"] = x["last"]
-                        spans[-1]["words"] += x["words"]
+                for x in parts:
+                    if spans and x["first"] <= spans[-1]["last"]:
+                        spans[-1]["last"] = max(spans[-1]["last"], x["last"])
                     else:
                         spans.append(x)
-                if spans := [x for x in spans if x["words"] >= min_words]:
-                    ids.append(name)
-                    found.append(spans)
-            if ids:
-                fields = [("first", pa.int32()), ("last", pa.int32()), ("words", pa.int32()), ("source", batch.schema.field(0).type)]
-                yield pa.RecordBatch.from_arrays([pa.array(ids, batch.schema.field(0).type), pa.array(found, pa.list_(pa.struct(fields)))], ["id", "spans"])
+                joined.append(spans)
+            fields = [("first", pa.int32()), ("last", pa.int32()), ("source", batch.schema.field(0).type)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(joined, pa.list_(pa.struct(fields)))], ["id", "version", "spans"])
 
-    return rows.mapInArrow(tidy(run), f"id {kind}, spans array<struct<first:int,last:int,words:int,source:{kind}>>")
+    return texts.mapInArrow(tidy(run), f"id {kind}, version int, spans array<struct<first:int,last:int,source:{kind}>>")
 
 
 def remove_repeats(docs: DataFrame, unit: str = "line", min_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its text without repeats, and the spans that were removed.
 
-    ``spans`` holds byte ranges in the original text, their words, and the document that keeps
-    the passage. NULL, empty and blank texts and rows with a NULL id come back unchanged, with
-    no spans. Rows that repeat an id share its spans.
+    What goes lies in runs of whole units with at least ``min_words`` words that stand word for
+    word, side by side, at an earlier place (by id, then position). ``spans`` holds byte ranges in
+    the original text and the document that keeps the passage.
+
+    NULL, empty and blank texts and rows with a NULL id come back unchanged, with no spans. Rows
+    that repeat an id are told apart by their text; equal rows stay, each like the first.
     """
-    spans = repeated_spans(docs, unit, min_words, id_col, text_col).select(F.col("id").alias("span_id"), "spans")
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).join(spans, F.col("id") == F.col("span_id"), "left")
+    text = F.col(text_col).cast("binary")
+    rows = docs.select(F.col(id_col).alias("id"), (F.crc32(text) % (1 << 31)).cast("int").alias("version"), text.alias("text"))
+    spans = repeated_spans(rows.where(F.col("id").isNotNull()), unit, min_words)
+    spans = spans.select(F.col("id").alias("span_id"), F.col("version").alias("span_version"), "spans")
+    found = rows.join(spans, (F.col("id") == F.col("span_id")) & (F.col("version") == F.col("span_version")), "left").withColumnRenamed("text", "whole")
     edges = F.concat(F.array(F.lit(0)), F.col("spans.last"))
-    ends = F.concat(F.col("spans.first"), F.array(F.length("text")))
-    pieces = F.transform(F.arrays_zip(edges.alias("a"), ends.alias("b")), lambda x: F.substring(F.col("text"), x["a"] + 1, x["b"] - x["a"]).cast("string"))
-    text = F.when(F.col("spans").isNull(), F.col("text").cast("string")).otherwise(F.array_join(pieces, ""))
-    removed = F.coalesce(F.aggregate("spans.words", F.lit(0), lambda a, x: a + x), F.lit(0))
-    return rows.select(F.col("id").alias(id_col), text.alias("text"), F.coalesce(F.size("spans"), F.lit(0)).alias("n_removed"), removed.alias("removed_words"), "spans")
+    ends = F.concat(F.col("spans.first"), F.array(F.length("whole")))
+
+    def cut(first: F.Column, last: F.Column) -> F.Column:
+        return F.substring(F.col("whole"), first + 1, last - first).cast("string")
+
+    pieces = F.transform(F.arrays_zip(edges.alias("a"), ends.alias("b")), lambda x: cut(x["a"], x["b"]))
+    left = F.when(F.col("spans").isNull(), F.col("whole").cast("string")).otherwise(F.array_join(pieces, ""))
+    words = F.aggregate("spans", F.lit(0), lambda n, x: n + F.regexp_count(cut(x["first"], x["last"]), F.lit(r"[^\x20\x09-\x0D]+")))
+    return found.select(F.col("id").alias(id_col), left.alias("text"), F.coalesce(F.size("spans"), F.lit(0)).alias("n_removed"), F.coalesce(words, F.lit(0)).alias("removed_words"), "spans")

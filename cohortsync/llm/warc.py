@@ -84,15 +84,15 @@ def write_archives(
     """Write one record per page (and its continuations) to compressed archives under ``path``.
 
     Of pages with equal payloads of at least ``least_revisit`` bytes, the one with the smallest
-    id is a response and the others revisit it. A NULL payload counts as empty; a page that
-    repeats an id is a response of its own.
+    id is a response and the others revisit it. A NULL payload counts as empty. Pages that repeat
+    an id are told apart by their payload; equal ones have a record each, like the first.
     """
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
-    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"))
-    sums = rows.where((F.length("payload") >= least_revisit) & F.col("id").isNotNull()).select("id", F.sha1("payload").alias("sum"))
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"), F.sha1(payload).alias("sum"))
+    sums = rows.where((F.length("payload") >= least_revisit) & F.col("id").isNotNull()).select("id", "sum")
     first = sums.groupBy("sum").agg(F.min("id").alias("first"), F.max("id").alias("last")).where(F.col("first") < F.col("last"))
-    revisits = sums.join(first.select("sum", "first"), "sum").where("id > first").select("id", "first").distinct()
-    dealt = rows.join(revisits, "id", "left")
+    revisits = sums.join(first.select("sum", "first"), "sum").where("id > first").select("id", "sum", "first").distinct()
+    dealt = rows.join(revisits, ["id", "sum"], "left")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,15 +104,20 @@ def write_archives(
     text.select(F.col("record").cast("string")).write.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
 
 
-def parse(record: bytes) -> tuple[dict[str, str], bytes]:
-    """Header fields (lower-case names) and block of a record; a short block is an error."""
-    head, _, block = record.partition(b"\r\n\r\n")
+def header(head: bytes) -> dict[str, str]:
+    """Header fields of a record by lower-case name."""
     lines = head.decode("utf-8", "replace").split("\r\n")
-    fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines if ":" in x)}
+    return {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines if ":" in x)}
+
+
+def parse(record: bytes) -> tuple[bytes, dict[str, str], bytes]:
+    """Header, its fields, and block of a record; a short block is an error."""
+    head, _, block = record.partition(b"\r\n\r\n")
+    fields = header(head)
     size = int(fields.get("content-length", -1))
     if size < 0 or len(block) < size:
         raise ValueError(f"record {fields.get('warc-record-id')} is cut off or has no length")
-    return fields, block[:size]
+    return head, fields, block[:size]
 
 
 RESULT = "page string, url string, record_type string, payload_digest string, refers_to string, payload_bytes long, payload binary"
@@ -140,8 +145,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     numbers. A missing segment, a wrong total length, chunk length or digest fails the job.
     """
     text = spark.read.option("lineSep", VERSION).text(path).where("value <> ''").select(F.col("value").cast("binary").alias("record"))
-    header = F.substring_index(F.col("record").cast("string"), "\r\n\r\n", 1)
-    segmented = header.rlike(r"(?i)(^|\r\n)[ \t]*WARC-Segment-Number[ \t]*:")
+    first_lines = F.substring_index(F.col("record").cast("string"), "\r\n\r\n", 1)
+    segmented = first_lines.rlike(r"(?i)(^|\r\n)[ \t]*WARC-Segment-Number[ \t]*:")
     types = [pa.string()] * 5 + [pa.int64(), pa.binary()]
     names = [x.split()[0] for x in RESULT.split(", ")]
 
@@ -150,18 +155,18 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parsed = (parse(x.as_py()) for x in batch.column(0))
+            parsed = (parse(x.as_py())[1:] for x in batch.column(0))
             if found := [finish(*x) for x in parsed if x[0].get("warc-type") in ("response", "revisit")]:
                 yield rows(found)
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for record in batch.column(0):
-                fields, block = parse(record.as_py())
+                head, fields, block = parse(record.as_py())
                 origin = fields.get("warc-segment-origin-id", fields.get("warc-record-id"))
-                columns = [[origin], [int(fields["warc-segment-number"])], [record.as_py()], [block]]
+                columns = [[origin], [int(fields["warc-segment-number"])], [head], [block]]
                 kinds = [pa.string(), pa.int32(), pa.binary(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, kinds, strict=True)], ["origin", "number", "record", "block"])
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, kinds, strict=True)], ["origin", "number", "head", "block"])
 
     def together(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,11 +174,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 blocks = [x["block"] for x in segments]
                 if [x["number"] for x in segments] != list(range(1, len(segments) + 1)):
                     raise ValueError("a segment is missing or repeated")
-                total = parse(segments[-1]["record"])[0].get("warc-segment-total-length")
+                total = header(segments[-1]["head"]).get("warc-segment-total-length")
                 if total is None or int(total) != sum(map(len, blocks)):
                     raise ValueError("segments do not add up to the total length")
-                yield rows([finish(parse(segments[0]["record"])[0], b"".join(blocks))])
+                yield rows([finish(header(segments[0]["head"]), b"".join(blocks))])
 
-    parts = text.where(segmented).mapInArrow(tidy(split), "origin string, number int, record binary, block binary")
-    joined = parts.groupBy("origin").agg(F.sort_array(F.collect_list(F.struct("number", "record", "block"))).alias("segments"))
+    parts = text.where(segmented).mapInArrow(tidy(split), "origin string, number int, head binary, block binary")
+    joined = parts.groupBy("origin").agg(F.sort_array(F.collect_list(F.struct("number", "head", "block"))).alias("segments"))
     return text.where(~segmented).mapInArrow(tidy(whole), RESULT).unionByName(joined.select("segments").mapInArrow(tidy(together), RESULT))
