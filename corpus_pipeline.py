@@ -7,6 +7,7 @@ stage's result is written to the cluster's shared folder and read again by the n
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortsync.llm import decontamination, mixing, near_duplicates, quality_classifier, token_files
 from cohortsync.llm.queries import tokenizer_json
@@ -15,11 +16,17 @@ from cohortsync.workspace import run_folder
 
 #: Languages keep this power of their share, so that small ones gain and none shrinks.
 MIXING_POWER = 0.7
+ROW = "row_key"
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id is not in ``dropped``; those with a NULL id stay."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """The documents named by id and text, so that rows that repeat an id are judged each."""
+    return docs.withColumn(ROW, F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text")))
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows whose key is not in ``dropped``, as documents again."""
+    return rows.join(dropped.select(ROW), ROW, "left_anti").drop(ROW)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,15 +38,20 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id."""
-    return without(docs, near_duplicates.near_duplicate_groups(docs).where("not kept"))
+    """One document of each near-duplicate group, the one with the smallest id; one of equal rows."""
+    rows = with_row_key(docs)
+    groups = stored(near_duplicates.near_duplicate_groups(rows, id_col=ROW), "groups")
+    repeated = groups.where("kept").groupBy(ROW).count().where("count > 1")
+    single = rows.join(repeated, ROW, "left_semi").dropDuplicates([ROW]).drop(ROW)
+    return without(rows, groups.where("not kept").select(ROW).unionByName(repeated.select(ROW))).unionByName(single)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that do not consist of benchmark passages to a twentieth or more."""
-    index = stored(decontamination.build_index(docs), "word_index")
-    found = decontamination.find_contamination(index, read(spark, data_dir, "benchmark"), docs.schema["doc_id"].dataType)
-    return without(docs, found.where("contaminated"))
+    rows = with_row_key(docs)
+    index = stored(decontamination.build_index(rows, id_col=ROW), "word_index")
+    found = decontamination.find_contamination(index, read(spark, data_dir, "benchmark"), rows.schema[ROW].dataType, id_col=ROW)
+    return without(rows, found.where("contaminated"))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
