@@ -66,8 +66,8 @@ def outer_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], nul
 
     With ``split_skew`` the join runs as inner join + left-only rows + right-only rows.
     Adaptive execution can split a hot key's partition for inner and anti joins but not
-    for a full outer join, so this keeps one hot key from landing in a single task.  The
-    three joins share the same shuffled inputs.
+    for a full outer join, so this keeps one hot key from landing in a single task.  Each side
+    is read and shuffled once per join.
     """
     keys = _names(keys)
     lk = {k: f"__l_{k}" for k in keys}

@@ -24,14 +24,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable: set the checkpoint folder only when unset."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_root(spark) + "/checkpoints")
-    return sc.getCheckpointDir()
-
-
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``, unique across runs."""
     return f"{shared_root(spark)}/cohortsync/{job}/{uuid.uuid4().hex}"
