@@ -58,41 +58,74 @@ def filter_any_distinct(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> Data
 # -- Joins --------------------------------------------------------------------------------
 
 
-def outer_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], null_safe: bool = False, split_skew: bool = True) -> DataFrame:
+#: Rows of one key that are worth several tasks.
+HOT_ROWS = 1_000_000
+#: Tasks that the rows of a hot key are spread over.
+SPREAD = 32
+
+
+def hot_keys(df: DataFrame, keys: str | Sequence[str], rows: int = HOT_ROWS) -> list[tuple]:
+    """The keys held by at least ``rows`` rows, at most the hundred largest.
+
+    Any other key holds less than a hundredth of all rows. Reads only the key columns.
+    """
+    counts = df.groupBy(*_names(keys)).agg(F.count(F.lit(1)).alias("__n"))
+    return [tuple(r)[:-1] for r in counts.where(F.col("__n") >= rows).orderBy(F.desc("__n")).limit(100).collect()]
+
+
+def _is_one_of(keys: Sequence[str], values: Sequence[tuple]) -> Column:
+    """Whether the key columns equal one of the values, NULL equal to NULL."""
+    either = F.lit(False)
+    for value in values:
+        either = either | reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.lit(v)) for k, v in zip(keys, value, strict=True)))
+    return either
+
+
+def outer_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], null_safe: bool = False, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Full outer equi-join; key columns are taken from whichever side is present.
 
     Repeated keys multiply (m rows against n give m*n).  Plain equality lets NULL keys
     match nothing; ``null_safe`` makes NULL match NULL.
 
-    With ``split_skew`` the join runs as inner join + left-only rows + right-only rows.
-    Adaptive execution can split a hot key's partition for inner and anti joins but not
-    for a full outer join, so this keeps one hot key from landing in a single task.  Each side
-    is read and shuffled once per join.
+    Each side is read and shuffled once.  Adaptive execution cannot split a hot key in a full
+    outer join, so keys with ``hot_rows`` rows or more on one side are found first (see
+    ``hot_keys``) and their rows spread over ``SPREAD`` tasks, to each of which the other side's
+    rows of those keys are copied.  Equal rows stay together.
     """
     keys = _names(keys)
-    lk = {k: f"__l_{k}" for k in keys}
-    rk = {k: f"__r_{k}" for k in keys}
-    lhs = left.withColumnsRenamed(lk)
-    rhs = right.withColumnsRenamed(rk)
-    cond = None
-    for k in keys:
-        eq = F.col(lk[k]).eqNullSafe(F.col(rk[k])) if null_safe else F.col(lk[k]) == F.col(rk[k])
-        cond = eq if cond is None else cond & eq
-    lrest = [c for c in lhs.columns if c not in lk.values()]
-    rrest = [c for c in rhs.columns if c not in rk.values()]
-    if not split_skew:
-        joined = lhs.join(rhs, cond, "full")
-        return joined.select(*[F.coalesce(F.col(lk[k]), F.col(rk[k])).alias(k) for k in keys], *lrest, *rrest)
-    both = lhs.join(rhs, cond, "inner").select(*[F.col(lk[k]).alias(k) for k in keys], *lrest, *rrest)
-    rtypes = {f.name: f.dataType for f in rhs.schema.fields}
-    ltypes = {f.name: f.dataType for f in lhs.schema.fields}
-    left_only = lhs.join(rhs, cond, "left_anti").select(
-        *[F.col(lk[k]).alias(k) for k in keys], *lrest, *[F.lit(None).cast(rtypes[c]).alias(c) for c in rrest]
-    )
-    right_only = rhs.join(lhs, cond, "left_anti").select(
-        *[F.col(rk[k]).alias(k) for k in keys], *[F.lit(None).cast(ltypes[c]).alias(c) for c in lrest], *rrest
+    hot_left = hot_keys(left, keys, hot_rows)
+    hot_right = [k for k in hot_keys(right, keys, hot_rows) if k not in hot_left]
+
+    def prepare(df: DataFrame, side: str, spread: list[tuple], copied: list[tuple]) -> DataFrame:
+        named = df.withColumnsRenamed({k: f"__{side}_{k}" for k in keys})
+        if not hot_left and not hot_right:
+            return named.withColumns({f"__{side}_part": F.lit(0), f"__{side}_copy": F.lit(False)})
+        own = [f"__{side}_{k}" for k in keys]
+        matches = F.lit(True) if null_safe else reduce(lambda a, b: a & b, (F.col(k).isNotNull() for k in own))
+        copy = _is_one_of(own, copied) & matches
+        # A NULL key that matches nothing needs no copies, so both sides spread it.
+        alone = _is_one_of(own, spread) | (_is_one_of(own, copied) & ~matches)
+        part = F.pmod(F.xxhash64(*[F.col(c) for c in named.columns]), F.lit(SPREAD)).cast("int")
+        parts = F.when(copy, F.sequence(F.lit(0), F.lit(SPREAD - 1))).when(alone, F.array(part)).otherwise(F.array(F.lit(0)))
+        return named.select("*", copy.alias(f"__{side}_copy"), F.explode(parts).alias(f"__{side}_part"))
+
+    lhs, rhs = prepare(left, "l", hot_left, hot_right), prepare(right, "r", hot_right, hot_left)
+    cond = reduce(lambda a, b: a & b, [
+        F.col(f"__l_{k}").eqNullSafe(F.col(f"__r_{k}")) if null_safe else F.col(f"__l_{k}") == F.col(f"__r_{k}") for k in keys
+    ])
+    if hot_left or hot_right:
+        cond = cond & (F.col("__l_part") == F.col("__r_part"))
+    joined = lhs.join(rhs, cond, "full")
+    if hot_left or hot_right:
+        # The key of a copied row is present on the other side, so each row has its matches in
+        # some tasks; where its copy found none, the copy goes.
+        idle = (F.col("__r_part").isNull() & F.col("__l_copy")) | (F.col("__l_part").isNull() & F.col("__r_copy"))
+        joined = joined.where(~F.coalesce(idle, F.lit(False)))
+    helpers = {f"__{side}_{c}" for side in "lr" for c in [*keys, "part", "copy"]}
+    return joined.select(
+        *[F.coalesce(F.col(f"__l_{k}"), F.col(f"__r_{k}")).alias(k) for k in keys],
+        *[c for c in [*lhs.columns, *rhs.columns] if c not in helpers],
     )
-    return both.unionByName(left_only).unionByName(right_only)
 
 
 def join_chain(first: DataFrame, steps: Sequence[tuple[DataFrame, Sequence[str]]], suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortsync.functions.scalar import value_text
-from cohortsync.operators.images import table_rows, tables_of, touched_rows, undo_merges
+from cohortsync.operators.images import table_rows, tables_of, touched_rows, undo_merge, undo_merges
 from cohortsync.plans.merging import SUBJECT_COLUMNS, latest_version, read_history, read_staged, read_tables, run_stamp
 from cohortsync.sources.files import write_all, write_parquet
 from cohortsync.sources.forms import read_table
@@ -32,10 +32,27 @@ def revert_to_version_exact(spark: SparkSession, data_dir: str, version: int = 0
     """
     rows = table_rows(read_tables(spark, data_dir))
     undone = undo_merges(rows, read_table(spark, data_dir, "row_images"), version)
-    folder = run_folder(spark, "revert_to_version_exact")
-    kept = spark.read.parquet(write_parquet(undone, f"{folder}/all_rows"))
+    return write_tables(undone, run_folder(spark, "revert_to_version_exact"))
+
+
+def write_tables(rows: DataFrame, folder: str) -> DataFrame:
+    """Store rows in the shared layout as the five tables, and read them back."""
+    read = rows.sparkSession.read
+    kept = read.parquet(write_parquet(rows, f"{folder}/all_rows"))
     write_all([(df, f"{folder}/{name}", {}) for name, df in tables_of(kept).items()])
-    return table_rows({name: spark.read.parquet(f"{folder}/{name}") for name in tables_of(kept)})
+    return table_rows({name: read.parquet(f"{folder}/{name}") for name in tables_of(kept)})
+
+
+def undo_single_merge(spark: SparkSession, data_dir: str, run: int = 2) -> DataFrame:
+    """Every row of the five tables without what one faulty merge wrote; later changes stay.
+
+    Writes the five tables, and the rows of that merge that could not be told apart.
+    """
+    rows = table_rows(read_tables(spark, data_dir))
+    undone, stuck = undo_merge(rows, read_table(spark, data_dir, "row_images"), run)
+    folder = run_folder(spark, "undo_single_merge")
+    write_parquet(stuck, f"{folder}/not_told_apart")
+    return write_tables(undone, folder)
 
 
 def value_changes(history: DataFrame, master: DataFrame) -> DataFrame:

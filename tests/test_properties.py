@@ -14,6 +14,7 @@ from cohortsync.operators.consolidate import FormStep, consolidate
 from cohortsync.operators.merge import patch, prepare_batch
 from cohortsync.operators.relational import join_chain, outer_join, top_per_key
 from cohortsync.sources.schemas import FORM_SCHEMAS
+from tests.oracle import key as row_key
 from tests.oracle import rows_of
 
 STAMP = dt.datetime(2020, 1, 1)
@@ -120,10 +121,40 @@ def test_consolidation_equals_literal_join_chain_with_a_hot_participant(spark):
     assert rows_of(got) == rows_of(brute_force(spark, fa1, fc1, fro))
 
 
-def test_outer_join_split_equals_plain_full_join(spark):
-    left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k int, l string")
-    right = spark.createDataFrame([(1, "x"), (3, "y"), (None, "z")], "k int, r string")
-    assert rows_of(outer_join(left, right, "k")) == rows_of(outer_join(left, right, "k", split_skew=False))
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_outer_join_with_hot_keys_equals_nested_loops(spark, null_safe):
+    """Keys 1 and NULL are hot on the left, 2 on the right, 3 on both; 4 and 5 have one side only."""
+    left = [(k, f"l{i}") for i, k in enumerate([1] * 9 + [None] * 7 + [3] * 8 + [2, 4, 4])]
+    right = [(k, f"r{i}") for i, k in enumerate([2] * 9 + [3] * 5 + [1, 1, None, None, 5] + [6] * 6)]
+
+    def meet(a, b):
+        return a == b and (null_safe or a is not None)
+
+    want = [(a, x, y) for a, x in left for b, y in right if meet(a, b)]
+    want += [(a, x, None) for a, x in left if not any(meet(a, b) for b, _ in right)]
+    want += [(b, None, y) for b, y in right if not any(meet(a, b) for a, _ in left)]
+    lhs, rhs = spark.createDataFrame(left, "k int, l string"), spark.createDataFrame(right, "k int, r string")
+    for hot_rows in (4, 1000):
+        got = outer_join(lhs, rhs, "k", null_safe, hot_rows=hot_rows)
+        assert got.columns == ["k", "l", "r"] and rows_of(got) == sorted(want, key=row_key)
+
+
+def test_outer_join_reads_and_shuffles_each_side_once(spark, sf0001):
+    sides = [spark.read.parquet(f"{sf0001}/{t}.parquet").select("RID", F.col("ID").alias(t)) for t in ("uds_a1subdemo", "uds_c1npsyb")]
+    for hot_rows in (2, 10**6):
+        plan = outer_join(*sides, "RID", hot_rows=hot_rows)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan") == plan.count("Exchange hashpartitioning") == 2
+
+
+def test_outer_join_spreads_a_hot_key_over_tasks(spark):
+    hot = spark.range(500).select(F.lit(1).alias("k"), F.col("id").alias("l"))
+    one = spark.createDataFrame([(1, "x")], "k int, r string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = outer_join(hot, one, "k", hot_rows=100).select(F.spark_partition_id().alias("task")).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert tasks > 3
 
 
 def test_top_per_key_ties_and_nulls(spark):
