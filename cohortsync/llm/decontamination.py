@@ -25,7 +25,7 @@ FOLD = bytes(
 )
 WINDOW = 13
 SHARD_WORDS = 400_000
-#: Free positions between two documents; more than any window or span, so that no match crosses over.
+#: Free positions between two documents; at least any window or span, so that no match crosses over.
 GAP = 128
 #: Words of benchmark text sent to the executors at once.
 BLOCK_WORDS = 2_000_000
@@ -117,20 +117,40 @@ class Postings:
             found = found[self.has(terms[k], found + k)]
         return found
 
-    def together(self, terms: np.ndarray, counts: np.ndarray, rarest: int, span: int) -> np.ndarray:
-        """Places of the rarest word that have the next rarest words within ``span`` words."""
-        order = np.unique(terms, return_index=True)[1]
-        order = order[np.argsort(counts[order], kind="stable")][:rarest]
-        found = self.of(terms[order[0]])
-        for k in order[1:]:
-            places = self.of(terms[k])
-            left = np.searchsorted(places, found - span)
-            found = found[(left < len(places)) & (places[np.minimum(left, len(places) - 1)] <= found + span)]
-        return found
+    def close(self, words: np.ndarray, percent: int, span: int) -> np.ndarray:
+        """Where a stretch of ``span`` words ends that holds ``percent`` of the different words.
+
+        With ``spare`` words allowed to be missing, each such stretch holds one of the ``spare + 1``
+        rarest, so only their surroundings are searched; places missing too many words drop out.
+        """
+        terms, counts = self.look_up(np.unique(words))
+        spare = len(terms) * (100 - percent) // 100
+        absent = int((counts == 0).sum())
+        order = np.argsort(counts, kind="stable")
+        lists = [self.of(terms[k]) for k in order[absent:]]
+        if absent > spare or not lists:
+            return np.zeros(0, np.int64)
+
+        def narrow(places: np.ndarray, ahead: int) -> np.ndarray:
+            missing = np.full(len(places), absent)
+            for near in lists:
+                last = np.searchsorted(near, places + ahead, side="right") - 1
+                missing += (last < 0) | (near[last] <= places - span)
+                places, missing = places[missing <= spare], missing[missing <= spare]
+                if not len(places):
+                    break
+            return places
+
+        found = narrow(np.sort(np.concatenate(lists[: spare + 1 - absent])), span - 1)
+        if not len(found):
+            return found
+        ends = np.concatenate(lists)
+        before = np.searchsorted(found, ends, side="right") - 1
+        return narrow(ends[(before >= 0) & (ends - found[before] < span)], 0)
 
 
 def search_block(
-    index: DataFrame, numbers: np.ndarray, items: list[np.ndarray], window: int, rarest: int, span: int
+    index: DataFrame, numbers: np.ndarray, items: list[np.ndarray], window: int, near_percent: int, span: int
 ) -> DataFrame:
     """Search a block of items in every shard, adding to what earlier blocks found there."""
 
@@ -154,9 +174,7 @@ def search_block(
             which = np.unique(np.searchsorted(shard.begins, np.concatenate(places), side="right") - 1)
             docs.append(which)
             found.append(np.full(len(which), number, np.int64))
-            if counts.all():
-                close = shard.together(terms, counts, rarest, span)
-                near.append(np.unique(np.searchsorted(shard.begins, close, side="right") - 1))
+            near.append(np.unique(np.searchsorted(shard.begins, shard.close(words, near_percent, span), side="right") - 1))
         hit = (hit > 0) | (np.cumsum(edges[:-1]) > 0)
         return row | {
             "hits": np.packbits(hit).tobytes(),
@@ -200,7 +218,7 @@ def find_contamination(
     item_text_col: str = "text",
     window: int = WINDOW,
     min_share: float = 0.05,
-    rarest: int = 5,
+    near_percent: int = 80,
     span: int = 100,
     block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
@@ -208,15 +226,15 @@ def find_contamination(
 
     A passage is ``window`` consecutive words of an item (a shorter item is one passage).
     ``contaminated`` marks documents with a hit whose hit words are at least ``min_share`` of
-    all. ``n_near_items`` counts items with a proximity match: all their words occur in the
-    document's shard and the ``rarest`` ones lie within ``span`` words of each other in it.
+    all. ``n_near_items`` counts items with a proximity match: at least ``near_percent`` of their
+    different words stand within some ``span`` consecutive words of the document, in any order.
     Items with a NULL id count as hits but are not listed; repeated items count once. An
     empty index gives no rows, an empty benchmark no hits.
     """
     names: list[str | None] = []
     for block_names, texts in item_blocks(items, item_id_col, item_text_col, block_words):
         numbers = np.arange(len(names), len(names) + len(texts))
-        index = search_block(index, numbers, texts, window, rarest, span)
+        index = search_block(index, numbers, texts, window, near_percent, span)
         names += block_names
     schema = T.StructType([
         T.StructField(id_col, id_type),
