@@ -252,6 +252,30 @@ def diff_baseline(spark: SparkSession, data_dir: str, version: int = 1) -> DataF
     return diff_pairs(joined, pairs, ["id", KEY])
 
 
+def baseline_pairs() -> dict[str, tuple[str, str]]:
+    """Report name of each compared value -> its current and archived column in ``diff_baseline``."""
+    short = dict(LATEST_DIFF)
+    last = [c for c in EXTENDED_SUBJECT if c not in short and c != "naccid"]
+    names = {short.get(c, c): (f"current_{c}", f"archived_{c}") for c in [*short, *last, "naccid"]}
+    names |= {f"screen_{c}": (f"current_screen_{c}", f"archived_screen_{c}") for c in SCREEN_RESTORE}
+    names |= {f"recruitment_{c.removesuffix('_combo')}": (f"current_{c}", f"archived_{h}") for c, h in RECRUITMENT_RESTORE.items()}
+    names["contact_relationship"] = ("current_relationship_with_subject", "archived_relationship")
+    return names | {f"visits_{c}": (f"current_visit_{c}", f"archived_visit_{c}") for c in VISIT_RESTORE_EXTENDED}
+
+
+def diff_baseline_columns(spark: SparkSession, data_dir: str, version: int = 1) -> DataFrame:
+    """``diff_baseline`` with one column per compared value: a pair of its current and archived state.
+
+    Also writes the rows flat, with two columns per value, for tools that read no nested columns.
+    """
+    rows, names = diff_baseline(spark, data_dir, version), baseline_pairs()
+    flat = [F.col(c).alias(f"{side}_{name}") for name, pair in names.items() for side, c in zip(("subject", "version"), pair, strict=True)]
+    report = _write_back(spark, rows.select(KEY, *flat), "diff_baseline_columns", "report")
+    return report.select(KEY, *[
+        F.struct(F.col(f"subject_{name}").alias("subject"), F.col(f"version_{name}").alias("version")).alias(name) for name in names
+    ])
+
+
 def history_version_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per archived run: its time, rows, distinct subjects and registry ids, and
     subjects archived more than once (tied latest visit years), to choose a version to

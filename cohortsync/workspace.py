@@ -16,10 +16,15 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared work folder: ``spark.checkpoint.dir``, else the warehouse."""
+    """The cluster's shared work folder: ``spark.checkpoint.dir``.
+
+    A session on one machine may leave it unset and then uses the warehouse folder.
+    """
     conf = spark.sparkContext.getConf()
     root = conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortsync.functions import codes
 from cohortsync.functions.scalar import parse_date
 from cohortsync.operators import images
-from cohortsync.plans import backfill, export_checks, harmonisation, merging, registration, undoing
+from cohortsync.plans import backfill, export_checks, harmonisation, merging, registration, reverting, undoing
 from cohortsync.plans.study import read_forms
 from cohortsync.sources.forms import read_table
 from cohortsync.sources.schemas import FORM_TABLES, ROW_IMAGE_COLUMNS, TABLE_ROW_COLUMNS
@@ -206,3 +206,13 @@ def test_export_check_finds_every_faulty_entry(spark, sf001, odd):
                         want.add((name, r.ID, c, None if v is None else str(v), problem))
         got = [tuple(r) for r in export_checks.check_exports_before_sync(spark, folder).collect()]
         assert len(got) == len(want) > 0 and set(got) == want
+
+
+def test_baseline_pairs_hold_the_values_of_the_flat_report(spark, sf001):
+    got = reverting.diff_baseline_columns(spark, sf001)
+    flat = reverting.diff_baseline(spark, sf001)
+    assert len(got.columns) == 38 and got.columns[17:20] == ["cdrglob", "naccid", "screen_ad_disease_modifying"]
+    order = [c for pair in reverting.baseline_pairs().values() for c in pair]
+    assert sorted(order) == sorted(flat.columns[2:])
+    pairs = [F.col(f"{c}.{side}").alias(f"{c}_{side}") for c in got.columns[1:] for side in ("subject", "version")]
+    assert rows_of(got.select("adrc_long_id", *pairs)) == rows_of(flat.select("adrc_long_id", *order))
