@@ -51,10 +51,12 @@ def undo_by_hand(rows, old, run):
     return sorted((tuple(norm(r[c]) for c in NAMES) for r in out), key=row_key)
 
 
-def test_one_merge_undone_equals_doing_it_by_hand(spark, sf001):
-    rows = [r.asDict() for r in images.table_rows(merging.read_tables(spark, sf001)).collect()]
-    old = [r.asDict() for r in read_table(spark, sf001, "row_images").drop("archived_at").collect()]
-    got = rows_of(undoing.undo_single_merge(spark, sf001))
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_one_merge_undone_equals_doing_it_by_hand(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    rows = [r.asDict() for r in images.table_rows(merging.read_tables(spark, data)).collect()]
+    old = [r.asDict() for r in read_table(spark, data, "row_images").drop("archived_at").collect()]
+    got = rows_of(undoing.undo_single_merge(spark, data))
     assert got == undo_by_hand(rows, old, 2)
     assert got != sorted((tuple(norm(r[c]) for c in NAMES) for r in rows), key=row_key)
 
