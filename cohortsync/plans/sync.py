@@ -101,7 +101,10 @@ def merge_next(spark: SparkSession, data_dir: str, root: str, staged: DataFrame,
     """
     tables, history = current_state(spark, data_dir, root)
     target = f"{root}/run-{(latest_version(history) or 0) + 1}"
-    batch, aside = split_batch(staged, f"{target}/batch-{uuid.uuid4().hex}")
+    work = f"{target}/batch-{uuid.uuid4().hex}"
+    # The batch is read twice below, and may be the outcome of a long plan.
+    stored = spark.read.schema(staged.schema).parquet(write_parquet(staged, f"{work}/staged"))
+    batch, aside = split_batch(stored, work)
     done = write_migration(spark, tables, batch, history, target, archived_at, checked=True)
     return done.unionByName(aside.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("quarantine_conflicts").alias("table_name"), "n_rows"))
 

@@ -68,3 +68,16 @@ def test_failed_merge_changes_nothing(spark, sf0001, tmp_path):
     assert sync.committed_runs(spark, root) == []
     sync.merge_next(spark, sf0001, root, merging.read_staged(spark, sf0001))
     assert [run for run, _ in sync.committed_runs(spark, root)] == [5]
+
+
+def test_merge_computes_its_batch_once(spark, sf0001, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    staged = merging.read_staged(spark, sf0001)
+    sync.merge_next(spark, sf0001, f"{tmp_path}/merges", staged.mapInArrow(counted, staged.schema))
+    assert seen.value == staged.count() > 0
