value_change_log: shuffle each value once

Symptom: listing the changes of the master shuffled several times the bytes that it read.
Evidence: on 0.02 GB it wrote 115 MB of shuffle data, 85 MB of it before the window over a subject's states: the struct made for the window was sent beside the same 24 values.
Fix: the values are packed before the shuffle, and the window reads that one column.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 266 -> 195 s, shuffle 1.16 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 176 -> 109 MB; at 6 GB of input CPU 713 -> 520 s, shuffle 6.94 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 217 -> 197 s, shuffle 1.16 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 176 -> 109 MB.

@@ -66,11 +66,13 @@ def value_changes(history: DataFrame, master: DataFrame) -> DataFrame:
     archived = history.select("subject_id", "migration_id", *texts).groupBy("subject_id", "migration_id")
     states = archived.agg(*[F.max(c).alias(c) for c in SUBJECT_COLUMNS])
     current = master.select(F.col("id").alias("subject_id"), F.lit(None).cast("int").alias("migration_id"), *texts)
+    # The values move as one column: a struct made for the window would be shuffled beside them.
+    packed = [df.select("subject_id", "migration_id", F.struct(*SUBJECT_COLUMNS).alias("__state")) for df in (states, current)]
     in_order = Window.partitionBy("subject_id").orderBy(F.col("migration_id").asc_nulls_last())
-    following = F.lead(F.struct(*SUBJECT_COLUMNS)).over(in_order)
-    pairs = states.unionByName(current).withColumn("__next", following).where("migration_id IS NOT NULL AND __next IS NOT NULL")
+    pairs = packed[0].unionByName(packed[1]).withColumn("__next", F.lead("__state").over(in_order))
+    pairs = pairs.where("migration_id IS NOT NULL AND __next IS NOT NULL")
     entries = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("old_value"), F.col(f"__next.{c}").alias("new_value")) for c in SUBJECT_COLUMNS
+        F.struct(F.lit(c).alias("column_name"), F.col(f"__state.{c}").alias("old_value"), F.col(f"__next.{c}").alias("new_value")) for c in SUBJECT_COLUMNS
     ])
     rows = pairs.select("subject_id", "migration_id", F.inline(entries))
     return rows.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
